@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carechain.operators import reports
-from carechain.sources.tables import load_call_log, load_snapshot
+from carechain.functions.columns import is_admin, is_doctor
+from carechain.operators import audits, cascades, ledger, loads, reports, updates
+from carechain.session import scratch_path
+from carechain.sources import call_log
+from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
 
 
 def latest_call_args(spark: SparkSession, path: str, proc_name: str) -> list | None:
@@ -130,3 +133,202 @@ def revenue_by_manufacturer(spark: SparkSession, path: str) -> DataFrame:
 
 def usage_by_hospital_and_product(spark: SparkSession, path: str) -> DataFrame:
     return reports.usage_by_hospital_and_product(load_snapshot(spark, path))
+
+
+# ------------------------------------------------------------------ audits
+
+def _audit(fn):
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return fn(load_snapshot(spark, path))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+catalog_capacity_violations = _audit(audits.catalog_capacity_violations)
+doctor_capacity_violations = _audit(audits.doctor_capacity_violations)
+zero_stock_positions = _audit(audits.zero_stock_positions)
+empty_purchases = _audit(audits.empty_purchases)
+unlisted_purchase_lines = _audit(audits.unlisted_purchase_lines)
+repeated_line_keys = _audit(audits.repeated_line_keys)
+credential_format_audit = _audit(audits.credential_format_audit)
+shared_user_emails = _audit(audits.shared_user_emails)
+cross_hospital_managers = _audit(audits.cross_hospital_managers)
+buyer_seller_overlap_check = _audit(audits.buyer_seller_overlap_check)
+referential_integrity_audit = _audit(audits.referential_integrity_audit)
+product_co_purchase_pairs = _audit(audits.product_co_purchase_pairs)
+
+
+# ------------------------------------------------------------------ call log
+
+def parse_call_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every distinct call; write one typed request table per procedure and a quarantine.
+
+    The typed tables go to ``<out_dir>/requests/<proc_name>`` and the
+    malformed calls, with their raw arguments, to ``<out_dir>/quarantine``;
+    ``out_dir`` defaults to a new folder under the checkpoint root.
+    """
+    log = load_call_log(spark, path)
+    out_dir = out_dir or scratch_path(spark, "parsed-calls")
+    present = {r["proc_name"] for r in log.select("proc_name").distinct().collect()}
+    for proc in sorted(present & set(call_log.PROCEDURES)):
+        call_log.requests(log, proc).write.mode("errorifexists").parquet(f"{out_dir}/requests/{proc}")
+    call_log.malformed_calls(log).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    return call_log.parse_call_log(log)
+
+
+def call_log_quality_summary(spark: SparkSession, path: str) -> DataFrame:
+    return call_log.call_log_quality_summary(load_call_log(spark, path))
+
+
+# ------------------------------------------------------------------ bulk changes
+
+def apply_calls(spark: SparkSession, path: str, proc_name: str, operator, write: tuple[str, ...],
+                out_dir: str | None = None):
+    """Apply the captured calls of one procedure to the snapshot in ``path``.
+
+    The changed tables are written to ``out_dir`` (default: a new folder
+    under the checkpoint root) and read back, so the returned snapshot starts
+    from stored data.  Returns (next snapshot, outcomes).
+    """
+    snapshot = load_snapshot(spark, path)
+    reqs = call_log.requests(load_call_log(spark, path), proc_name)
+    nxt, outcome = operator(snapshot, reqs)
+    out_dir = out_dir or scratch_path(spark, proc_name)
+    written = write_snapshot(nxt, out_dir, only=write)
+    outcome.write.mode("errorifexists").parquet(f"{out_dir}/outcomes.parquet")
+    return written, spark.read.parquet(f"{out_dir}/outcomes.parquet")
+
+
+def create_zero_inventory(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "create_zero_inventory", loads.create_zero_inventory, ("stock",))
+    return s.stock
+
+
+def add_usage_log(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_usage_log", loads.add_usage_log, ("usage_log",))
+    return s.usage_log
+
+
+def add_usage_log_entry(spark: SparkSession, path: str) -> DataFrame:
+    _, out = apply_calls(spark, path, "add_usage_log_entry", ledger.add_usage_log_entry,
+                         ("stock", "usage_log_entry"))
+    return out
+
+
+def add_business(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_business", loads.add_business, ("business", "inventory"))
+    return s.business
+
+
+def add_transaction(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_transaction", loads.add_transaction, ("purchase",))
+    return s.purchase
+
+
+def add_transaction_item(spark: SparkSession, path: str) -> DataFrame:
+    _, out = apply_calls(spark, path, "add_transaction_item", ledger.add_transaction_item,
+                         ("business", "stock", "purchase_item"))
+    return out
+
+
+def add_user(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_user", loads.add_user, ("app_user",))
+    return s.app_user
+
+
+def add_catalog_item(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_catalog_item", loads.add_catalog_item, ("catalog_item",))
+    return s.catalog_item
+
+
+def add_product(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_product", loads.add_product, ("product",))
+    return s.product
+
+
+def add_subtract_inventory(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "add_subtract_inventory", ledger.add_subtract_inventory, ("stock",))
+    return s.stock
+
+
+def move_inventory(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "move_inventory", ledger.move_inventory, ("stock",))
+    return s.stock
+
+
+def charge_hospital(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "charge_hospital", ledger.charge_hospital, ("business",))
+    return s.business.filter(F.col("business_type") == "Hospital").select("name", "budget")
+
+
+def update_business_address(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "update_business_address", updates.update_business_address, ("business",))
+    return s.business.select("name", "address_street", "address_city", "address_state", "address_zip")
+
+
+def update_business_admin(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "update_business_admin", updates.update_business_admin, ("app_user",))
+    return s.app_user.filter(is_admin("user_type")).select("username", "admin_business")
+
+
+def update_doctor_manager(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "update_doctor_manager", updates.update_doctor_manager, ("app_user",))
+    return s.app_user.filter(is_doctor("user_type")).select("username", "doctor_manager")
+
+
+def update_user_password(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "update_user_password", updates.update_user_password, ("app_user",))
+    return s.app_user.select("username", "password")
+
+
+def batch_update_catalog_item(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "batch_update_catalog_item", updates.batch_update_catalog_item,
+                       ("catalog_item",))
+    return s.catalog_item
+
+
+def delete_product(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "delete_product", cascades.delete_product,
+                       ("product", "catalog_item", "stock", "purchase_item", "usage_log_entry"))
+    return s.product
+
+
+def delete_zero_inventory(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "delete_zero_inventory", cascades.delete_zero_inventory,
+                       ("inventory", "stock"))
+    return s.inventory
+
+
+def delete_business(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "delete_business", cascades.delete_business,
+                       ("business", "inventory", "stock", "purchase", "purchase_item", "catalog_item",
+                        "app_user", "usage_log", "usage_log_entry"))
+    return s.business
+
+
+def delete_user(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "delete_user", cascades.delete_user,
+                       ("app_user", "usage_log", "usage_log_entry"))
+    return s.app_user
+
+
+def delete_catalog_item(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "delete_catalog_item", cascades.delete_catalog_item,
+                       ("catalog_item", "purchase_item"))
+    return s.catalog_item
+
+
+def rename_product_id(spark: SparkSession, path: str) -> DataFrame:
+    s, _ = apply_calls(spark, path, "rename_product_id", cascades.rename_product_id,
+                       ("product", "catalog_item", "stock", "purchase_item", "usage_log_entry"))
+    return s.product
+
+
+def resolve_product_renames(spark: SparkSession, path: str) -> DataFrame:
+    """Final id of every product renamed by the captured calls, following chains."""
+    snapshot = load_snapshot(spark, path)
+    decided = cascades.resolve_renames(snapshot.product, call_log.requests(load_call_log(spark, path),
+                                                                           "rename_product_id"))
+    return cascades.rename_map(decided).join(
+        snapshot.product.select(F.col("id").alias("original_id")), "original_id", "left_semi")
