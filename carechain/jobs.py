@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_admin, is_doctor
-from carechain.operators import audits, cascades, ledger, loads, reports, updates
+from carechain.operators import audits, cascades, estimates, graphs, ledger, loads, reports, updates
 from carechain.session import scratch_path
 from carechain.sources import call_log
 from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
@@ -158,6 +158,16 @@ buyer_seller_overlap_check = _audit(audits.buyer_seller_overlap_check)
 referential_integrity_audit = _audit(audits.referential_integrity_audit)
 product_co_purchase_pairs = _audit(audits.product_co_purchase_pairs)
 
+manager_chain_closure = _audit(graphs.manager_chain_closure)
+manager_cycles = _audit(graphs.manager_cycles)
+supply_network_components = _audit(graphs.supply_network_components)
+
+approx_transaction_count_per_hospital = _audit(estimates.approx_transaction_count_per_hospital)
+approx_distinct_products_per_hospital = _audit(estimates.approx_distinct_products_per_hospital)
+approx_top_used_products = _audit(estimates.approx_top_used_products)
+approx_line_quantity_quantiles = _audit(estimates.approx_line_quantity_quantiles)
+stratified_line_sample = _audit(estimates.stratified_line_sample)
+
 
 # ------------------------------------------------------------------ call log
 

@@ -33,3 +33,15 @@ def same_rows(left: list[tuple], right: list[tuple]) -> bool:
 def diff(left: list[tuple], right: list[tuple], n: int = 5):
     a, b = Counter(left), Counter(right)
     return list((a - b).items())[:n], list((b - a).items())[:n]
+
+
+def make_snapshot(spark, **rows):
+    """A snapshot built from small row lists; tables not given are empty."""
+    from carechain.sources.tables import SCHEMAS, Snapshot
+
+    return Snapshot(**{name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in SCHEMAS})
+
+
+def user(name, user_type=None, hospital=None, manager=None, business=None):
+    """An app_user row; the credentials are made up for the test."""
+    return (name, f"{name}@example.test", "0" * 40, "F", "L", user_type, hospital, manager, business)
