@@ -135,6 +135,12 @@ def usage_by_hospital_and_product(spark: SparkSession, path: str) -> DataFrame:
     return reports.usage_by_hospital_and_product(load_snapshot(spark, path))
 
 
+def business_search_batch(spark: SparkSession, path: str) -> DataFrame:
+    """Every captured business search answered in one pass."""
+    searches = call_log.requests(load_call_log(spark, path), "business_search")
+    return reports.business_search_batch(load_snapshot(spark, path), searches)
+
+
 # ------------------------------------------------------------------ audits
 
 def _audit(fn):

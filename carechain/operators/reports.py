@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carechain.functions.columns import contains_pattern, div_round2, is_admin, is_doctor, round2
+from carechain.functions.columns import contains_pattern, div_round2, is_admin, is_doctor, like_pattern, round2
 from carechain.plans.facts import doctor_usage, doctors, priced_lines
 from carechain.sources.tables import Snapshot
 
@@ -474,3 +474,86 @@ WHERE a.a IS NOT NULL AND (
     LIKE '%' || lower(a.a[2]) || '%' ESCAPE '\\'
   OR a.a[1] IS NULL OR a.a[1] NOT IN ('name', 'street', 'city', 'state', 'zip'))
 """
+
+
+# ---------------------------------------------------------------- search batches
+
+def _grams(text: Column, size: int) -> Column:
+    """All substrings of ``size`` characters of ``text``, as an array (empty when shorter)."""
+    return F.when(F.length(text) >= size, F.transform(
+        F.sequence(F.lit(1), F.length(text) - size + 1), lambda i: F.substr(text, i, F.lit(size)))
+    ).otherwise(F.array().cast("array<string>"))
+
+
+# Searches without a literal character are answered by a join on the column
+# name alone; their side is broadcast when there are at most this many.
+BROADCAST_SEARCHES = 10_000
+
+
+def business_search_batch(s: Snapshot, searches: DataFrame) -> DataFrame:
+    """Answer many business searches at once: one row per (seq, matching business name).
+
+    ``searches`` has seq, search_parameter and search_value.  Matching is the
+    same as ``business_search``.  Rather than testing every search against
+    every business, each search is routed by the rarest character trigram
+    (or shorter gram, for short values) of the longest literal run of its
+    pattern: only businesses whose chosen column contains that gram are
+    tested with the full pattern.  Searches without any literal character
+    are tested against every business with a value in the column, and a
+    search without a recognised field matches every business, as their
+    results require.
+    """
+    column_of = F.create_map(*[x for k, v in SEARCH_COLUMNS.items() for x in (F.lit(k), F.lit(v))])
+    chosen = F.when(F.col("search_parameter").isNotNull(), column_of[F.col("search_parameter")])
+    q = (searches.select("seq", "search_parameter", "search_value")
+         .withColumn("col", F.coalesce(chosen, F.lit("name")))
+         .withColumn("pattern", F.when(chosen.isNull(), F.lit("%"))
+                     .otherwise(F.lower(like_pattern(F.col("search_value")))))
+         .filter(F.col("pattern").isNotNull()))
+
+    protected = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+        F.col("pattern"), r"\\\\", "\u0003"), r"\\%", "\u0001"), r"\\_", "\u0002")
+    segments = F.transform(F.split(protected, "[%_]"), lambda x: F.regexp_replace(F.regexp_replace(
+        F.regexp_replace(x, "\u0001", "%"), "\u0002", "_"), "\u0003", r"\\"))
+    longest = F.element_at(F.array_sort(
+        F.transform(segments, lambda x: F.struct((-F.length(x)).alias("neg"), x.alias("seg")))), 1)["seg"]
+    q = q.withColumn("lit", longest).withColumn("g", F.least(F.length("lit"), F.lit(3)))
+
+    values = s.business.select("name", F.explode(F.create_map(
+        *[x for c in BUSINESS_COLUMNS for x in (F.lit(c), F.lower(F.col(c)))])).alias("col", "v")).filter(
+        F.col("v").isNotNull())
+
+    def verify(cands: DataFrame) -> DataFrame:
+        checked = cands.join(values, ["col", "name"]).filter(
+            F.like(F.col("v"), F.concat(F.lit("%"), F.col("pattern"), F.lit("%"))))
+        return checked.select("seq", "name")
+
+    wild = q.filter(F.col("g") == 0).select("seq", "col", "pattern")
+    if wild.count() <= BROADCAST_SEARCHES:
+        wild = F.broadcast(wild)
+    results = [verify(values.select("col", "name").join(wild, "col"))]
+    sizes = [row["g"] for row in q.filter(F.col("g") > 0).select("g").distinct().collect()]
+    for size in sizes:
+        grams = (values.select("col", "name", F.explode(_grams(F.col("v"), size)).alias("gram")).distinct())
+        freq = grams.groupBy("col", "gram").agg(F.count(F.lit(1)).alias("hits"))
+        probes = (q.filter(F.col("g") == size)
+                  .select("seq", "col", "pattern", F.explode(_grams(F.col("lit"), size)).alias("gram"))
+                  .join(freq, ["col", "gram"], "left")
+                  .groupBy("seq", "col", "pattern")
+                  .agg(F.min_by("gram", F.coalesce("hits", F.lit(0))).alias("gram")))
+        results.append(verify(probes.join(grams, ["col", "gram"]).select("seq", "col", "pattern", "name")))
+    out = results[0]
+    for part in results[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+BUSINESS_SEARCH_BATCH_SQL = """
+WITH q AS (SELECT DISTINCT seq, args[1] AS p, args[2] AS v FROM call_log WHERE proc_name = 'business_search')
+SELECT q.seq, b.name FROM q, business b
+WHERE q.p IS NULL OR q.p NOT IN ('name', 'street', 'city', 'state', 'zip') OR (
+  CASE q.p WHEN 'name' THEN lower(b.name) WHEN 'street' THEN lower(b.address_street)
+           WHEN 'city' THEN lower(b.address_city) WHEN 'state' THEN lower(b.address_state)
+           WHEN 'zip' THEN lower(b.address_zip) END
+  LIKE '%' || lower(q.v) || '%' ESCAPE '\\')
+"""

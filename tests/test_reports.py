@@ -29,6 +29,7 @@ CASES = [
     ("spend_by_hospital_and_manufacturer", R.SPEND_BY_HOSPITAL_AND_MANUFACTURER_SQL),
     ("revenue_by_manufacturer", R.REVENUE_BY_MANUFACTURER_SQL),
     ("usage_by_hospital_and_product", R.USAGE_BY_HOSPITAL_AND_PRODUCT_SQL),
+    ("business_search_batch", R.BUSINESS_SEARCH_BATCH_SQL),
 ]
 
 
