@@ -16,6 +16,7 @@ from carechain.operators import audits, cascades, estimates, graphs, ledger, loa
 from carechain.session import scratch_path
 from carechain.sources import call_log
 from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
+from carechain.streaming import running
 
 
 def latest_call_args(spark: SparkSession, path: str, proc_name: str) -> list | None:
@@ -348,3 +349,21 @@ def resolve_product_renames(spark: SparkSession, path: str) -> DataFrame:
                                                                            "rename_product_id"))
     return cascades.rename_map(decided).join(
         snapshot.product.select(F.col("id").alias("original_id")), "original_id", "left_semi")
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_product_usage(spark: SparkSession, path: str) -> DataFrame:
+    return running.stream_product_usage(spark, path)
+
+
+def stream_hospital_usage(spark: SparkSession, path: str) -> DataFrame:
+    return running.stream_hospital_usage(spark, path)
+
+
+def stream_hospital_expenditure(spark: SparkSession, path: str) -> DataFrame:
+    return running.stream_hospital_expenditure(spark, path)
+
+
+def stream_hospital_budgets(spark: SparkSession, path: str) -> DataFrame:
+    return running.stream_hospital_budgets(spark, path)
