@@ -367,3 +367,38 @@ def stream_hospital_expenditure(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_hospital_budgets(spark: SparkSession, path: str) -> DataFrame:
     return running.stream_hospital_budgets(spark, path)
+
+
+# ------------------------------------------------------------------ report refresh
+
+REPORT_JOBS = {
+    "hospital_transactions_report": hospital_transactions_report,
+    "num_of_admin_list": num_of_admin_list,
+    "product_usage_list": product_usage_list,
+    "hospital_total_expenditure": hospital_total_expenditure,
+    "manufacturer_catalog_report": manufacturer_catalog_report,
+    "doctor_subordinate_usage_log_report": doctor_subordinate_usage_log_report,
+    "explore_product": explore_product,
+    "show_product_usage": show_product_usage,
+    "show_hospital_aggregate_usage": show_hospital_aggregate_usage,
+    "business_search": business_search,
+    "manufacturer_transaction_report": manufacturer_transaction_report,
+    "get_user_types": get_user_types,
+}
+
+
+def refresh_report_tables(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute the twelve reports and write each to ``<out_dir>/<report>_result``.
+
+    Parameterised reports use the arguments of their latest captured call
+    and are empty when never called.  ``out_dir`` defaults to a new folder
+    under the checkpoint root; within it each result table is replaced.
+    Returns one row per report with the number of rows written.
+    """
+    out_dir = out_dir or scratch_path(spark, "report-tables")
+    counts = []
+    for name, job in REPORT_JOBS.items():
+        target = f"{out_dir}/{name}_result"
+        job(spark, path).write.mode("overwrite").parquet(target)
+        counts.append((name, spark.read.parquet(target).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
