@@ -181,15 +181,13 @@ stratified_line_sample = _audit(estimates.stratified_line_sample)
 def parse_call_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Validate every distinct call; write one typed request table per procedure and a quarantine.
 
-    The typed tables go to ``<out_dir>/requests/<proc_name>`` and the
+    The typed tables go to ``<out_dir>/requests/proc_name=<name>`` and the
     malformed calls, with their raw arguments, to ``<out_dir>/quarantine``;
     ``out_dir`` defaults to a new folder under the checkpoint root.
     """
     log = load_call_log(spark, path)
     out_dir = out_dir or scratch_path(spark, "parsed-calls")
-    present = {r["proc_name"] for r in log.select("proc_name").distinct().collect()}
-    for proc in sorted(present & set(call_log.PROCEDURES)):
-        call_log.requests(log, proc).write.mode("errorifexists").parquet(f"{out_dir}/requests/{proc}")
+    call_log.typed_calls(log).write.partitionBy("proc_name").mode("errorifexists").parquet(f"{out_dir}/requests")
     call_log.malformed_calls(log).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return call_log.parse_call_log(log)
 

@@ -170,3 +170,77 @@ def malformed_calls(call_log: DataFrame) -> DataFrame:
     calls = distinct_calls(call_log)
     return (calls.withColumn("well_formed", _well_formed(F.col("proc_name"), F.col("args")))
             .filter(~F.col("well_formed")).drop("well_formed"))
+
+
+def typed_calls(call_log: DataFrame) -> DataFrame:
+    """Every distinct call with its arguments by name, typed, in one wide table.
+
+    Written partitioned by proc_name, each procedure's partition is its typed
+    request table; a column a procedure does not take is NULL there.
+    """
+    calls = distinct_calls(call_log)
+    names: dict[str, str] = {}
+    for spec in PROCEDURES.values():
+        for name, kind in spec:
+            names.setdefault(name, kind)
+    proc = F.col("proc_name")
+    cols = [F.col("seq"), F.col("called_at"), proc, F.size("args").cast("int").alias("n_args"),
+            _well_formed(proc, F.col("args")).alias("well_formed")]
+    for name, kind in names.items():
+        raw = None
+        for p, spec in PROCEDURES.items():
+            for i, (n, _) in enumerate(spec):
+                if n == name:
+                    pick = F.when((proc == p) & (F.size("args") == len(spec)), F.get(F.col("args"), i))
+                    raw = pick if raw is None else F.coalesce(raw, pick)
+        cols.append(raw.alias(name))
+        value, _ = _parsed(kind, raw)
+        if value is not None:
+            cols.append(value.alias(f"{name}_value"))
+    return calls.select(*cols)
+
+
+def _duck_ok(kind: str, raw: str) -> str | None:
+    t = f"trim({raw})"
+    if kind in ("int!", "int"):
+        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL)"
+    elif kind in ("dec!", "dec"):
+        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') AND TRY_CAST({t} AS DECIMAL(38,12)) IS NOT NULL)"
+    elif kind == "date":
+        ok = f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({t} AS DATE) IS NOT NULL)"
+    elif kind == "ts":
+        ok = (f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+              f"AND TRY_STRPTIME({t}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+    else:
+        return None
+    ok = f"coalesce({ok}, false)"
+    return ok if kind.endswith("!") else f"({raw} IS NULL OR {ok})"
+
+
+def _duck_well_formed() -> str:
+    cases = []
+    for name, spec in PROCEDURES.items():
+        checks = [f"len(args) = {len(spec)}"]
+        for i, (_, kind) in enumerate(spec):
+            ok = _duck_ok(kind, f"args[{i + 1}]")
+            if ok:
+                checks.append(ok)
+        cases.append(f"WHEN proc_name = '{name}' THEN {' AND '.join(checks)}")
+    return "CASE " + " ".join(cases) + " ELSE false END"
+
+
+# DuckDB statement of the validation rule, generated from the same argument table.
+PARSE_CALL_LOG_SQL = f"""
+SELECT seq, any_value(called_at) AS called_at, any_value(proc_name) AS proc_name,
+       CAST(any_value(len(args)) AS INTEGER) AS n_args, any_value({_duck_well_formed()}) AS well_formed
+FROM call_log GROUP BY seq
+"""
+
+CALL_LOG_QUALITY_SUMMARY_SQL = f"""
+WITH c AS ({PARSE_CALL_LOG_SQL}),
+r AS (SELECT proc_name, count(*) AS rows FROM call_log GROUP BY proc_name)
+SELECT r.proc_name, CAST(r.rows AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS calls,
+       CAST(r.rows - count(*) AS BIGINT) AS repeated_rows,
+       CAST(sum(CASE WHEN NOT c.well_formed THEN 1 ELSE 0 END) AS BIGINT) AS malformed
+FROM r JOIN c ON c.proc_name = r.proc_name GROUP BY r.proc_name, r.rows
+"""
