@@ -71,13 +71,17 @@ CALL_LOG_SCHEMA = T.StructType([
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one table, ``<path>/<name>.parquet``, with its declared column types."""
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select a table's declared columns, in order, with their declared types."""
     schema = CALL_LOG_SCHEMA if name == "call_log" else SCHEMAS[name]
-    df = spark.read.parquet(f"{path}/{name}.parquet")
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one table, ``<path>/<name>.parquet``, with its declared column types."""
+    return conform(spark.read.parquet(f"{path}/{name}.parquet"), name)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One consistent state of the ten tables."""
@@ -94,7 +98,8 @@ class Snapshot:
     usage_log_entry: DataFrame
 
     def replace(self, **tables: DataFrame) -> "Snapshot":
-        return dataclasses.replace(self, **tables)
+        """The next snapshot; replaced tables are put back into their declared column order and types."""
+        return dataclasses.replace(self, **{name: conform(df, name) for name, df in tables.items()})
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
