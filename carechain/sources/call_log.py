@@ -87,8 +87,12 @@ CHANGE_PROCEDURES = tuple(p for p in PROCEDURES if p not in REPORTS)
 
 def _parsed(kind: str, raw: Column) -> tuple[Column | None, Column | None]:
     """(value, ok) for a typed argument; (None, None) for keys and text."""
-    if kind in ("int!", "int"):
+    if kind == "int!":
         value, ok = C.integer_value(raw), C.integer_ok(raw)
+    elif kind == "int":
+        # Capacities are 32-bit columns: a number outside that range does not parse.
+        value = C.integer_value(raw, "int")
+        ok = C.integer_ok(raw) & value.isNotNull()
     elif kind in ("dec!", "dec"):
         value, ok = C.decimal_value(raw), C.decimal_ok(raw)
     elif kind == "date":
@@ -203,7 +207,8 @@ def typed_calls(call_log: DataFrame) -> DataFrame:
 def _duck_ok(kind: str, raw: str) -> str | None:
     t = f"trim({raw})"
     if kind in ("int!", "int"):
-        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL)"
+        width = "BIGINT" if kind == "int!" else "INTEGER"
+        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS {width}) IS NOT NULL)"
     elif kind in ("dec!", "dec"):
         ok = f"(regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') AND TRY_CAST({t} AS DECIMAL(38,12)) IS NOT NULL)"
     elif kind == "date":
