@@ -152,3 +152,61 @@ def add_user(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
         F.lit(None).cast("string").alias("doctor_manager"),
         F.when(adm, F.col("managing_business")).alias("admin_business"))
     return s.replace(app_user=s.app_user.unionByName(added)), outcomes(r)
+
+
+def _calls_sql(proc: str, n_args: int) -> str:
+    return f"(SELECT DISTINCT seq, args FROM call_log WHERE proc_name = '{proc}' AND len(args) = {n_args})"
+
+
+_DUCK_DOCTORS = "(SELECT username FROM app_user WHERE coalesce(contains(user_type, 'Doctor'), false))"
+
+# DuckDB statements of the loads: the first valid request per key wins.
+ADD_PRODUCT_SQL = f"""
+WITH v AS (SELECT seq, args[1] AS id, args[2] AS c, args[3] AS t FROM {_calls_sql('add_product', 3)} r
+           WHERE args[1] IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product p WHERE p.id = r.args[1])),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM v)
+SELECT id, name_color, name_type FROM product UNION ALL SELECT id, c, t FROM w WHERE rn = 1
+"""
+
+CREATE_ZERO_INVENTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT args[1] AS b, args[2] AS p FROM {_calls_sql('create_zero_inventory', 2)} r
+           WHERE args[1] IN (SELECT owner FROM inventory) AND args[2] IN (SELECT id FROM product)
+             AND NOT EXISTS (SELECT 1 FROM stock s WHERE s.inventory_business = r.args[1]
+                             AND s.product_id = r.args[2]))
+SELECT * FROM stock UNION ALL SELECT b, p, CAST(0 AS BIGINT) FROM v
+"""
+
+ADD_TRANSACTION_SQL = f"""
+WITH v AS (SELECT seq, args[1] AS id, args[2] AS h, args[3] AS d FROM {_calls_sql('add_transaction', 3)} r
+           WHERE args[1] IS NOT NULL AND NOT EXISTS (SELECT 1 FROM purchase p WHERE p.id = r.args[1])
+             AND (args[2] IS NULL OR args[2] IN (SELECT name FROM business WHERE business_type = 'Hospital'))
+             AND (args[3] IS NULL OR (regexp_full_match(trim(args[3]), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                      AND TRY_CAST(trim(args[3]) AS DATE) IS NOT NULL))),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM v)
+SELECT id, hospital, purchase_date FROM purchase
+UNION ALL SELECT id, h, TRY_CAST(trim(d) AS DATE) FROM w WHERE rn = 1
+"""
+
+ADD_USAGE_LOG_SQL = f"""
+WITH v AS (SELECT seq, args[1] AS id, args[2] AS doc, args[3] AS t FROM {_calls_sql('add_usage_log', 3)} r
+           WHERE args[1] IS NOT NULL AND NOT EXISTS (SELECT 1 FROM usage_log l WHERE l.id = r.args[1])
+             AND (args[2] IS NULL OR args[2] IN {_DUCK_DOCTORS})
+             AND (args[3] IS NULL OR (regexp_full_match(trim(args[3]),
+                                        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                                      AND TRY_STRPTIME(trim(args[3]), '%Y-%m-%d %H:%M:%S') IS NOT NULL))),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS rn FROM v)
+SELECT id, doctor, logged_at FROM usage_log
+UNION ALL SELECT id, doc, TRY_STRPTIME(trim(t), '%Y-%m-%d %H:%M:%S') FROM w WHERE rn = 1
+"""
+
+ADD_CATALOG_ITEM_SQL = f"""
+WITH v AS (SELECT seq, args[1] AS m, args[2] AS p, args[3] AS price FROM {_calls_sql('add_catalog_item', 3)} r
+           WHERE args[1] IN (SELECT name FROM business WHERE business_type = 'Manufacturer')
+             AND args[2] IN (SELECT id FROM product)
+             AND NOT EXISTS (SELECT 1 FROM catalog_item c WHERE c.manufacturer = r.args[1]
+                             AND c.product_id = r.args[2])
+             AND (args[3] IS NULL OR regexp_full_match(trim(args[3]), '[+-]?[0-9]+(\\.[0-9]+)?'))),
+w AS (SELECT *, row_number() OVER (PARTITION BY m, p ORDER BY seq) AS rn FROM v)
+SELECT * FROM catalog_item
+UNION ALL SELECT m, p, CAST(round(TRY_CAST(trim(price) AS DECIMAL(38,12)), 4) AS DECIMAL(18,4)) FROM w WHERE rn = 1
+"""
