@@ -400,3 +400,17 @@ def refresh_report_tables(spark: SparkSession, path: str, out_dir: str | None =
         job(spark, path).write.mode("overwrite").parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+# ------------------------------------------------------------------ additional reports
+
+def monthly_hospital_spend(spark: SparkSession, path: str) -> DataFrame:
+    return reports.monthly_hospital_spend(load_snapshot(spark, path))
+
+
+def hospital_budget_utilization(spark: SparkSession, path: str) -> DataFrame:
+    return reports.hospital_budget_utilization(load_snapshot(spark, path))
+
+
+def manufacturer_stock_value(spark: SparkSession, path: str) -> DataFrame:
+    return reports.manufacturer_stock_value(load_snapshot(spark, path))

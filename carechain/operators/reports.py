@@ -557,3 +557,66 @@ WHERE q.p IS NULL OR q.p NOT IN ('name', 'street', 'city', 'state', 'zip') OR (
            WHEN 'zip' THEN lower(b.address_zip) END
   LIKE '%' || lower(q.v) || '%' ESCAPE '\\')
 """
+
+
+# ---------------------------------------------------------------- additional reports
+
+def monthly_hospital_spend(s: Snapshot) -> DataFrame:
+    """Spend, units and purchases per hospital and calendar month of the purchase date."""
+    return (priced_lines(s)
+            .groupBy("hospital", F.trunc("purchase_date", "month").alias("month"))
+            .agg(round2(F.sum("amount")).alias("spend"), F.sum("quantity").alias("units"),
+                 F.count_distinct("transaction_id").alias("purchases")))
+
+
+MONTHLY_HOSPITAL_SPEND_SQL = f"""
+SELECT hospital, CAST(date_trunc('month', purchase_date) AS DATE) AS month, round(sum(amount), 2) AS spend,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(count(DISTINCT transaction_id) AS BIGINT) AS purchases
+FROM ({PRICED_LINES_SQL}) GROUP BY 1, 2
+"""
+
+
+def hospital_budget_utilization(s: Snapshot) -> DataFrame:
+    """Each hospital's remaining budget next to its spend at current prices, and spend as a percentage of it."""
+    spend = (priced_lines(s).groupBy(F.col("hospital").alias("name"))
+             .agg(round2(F.sum("amount")).alias("spend")))
+    hospitals = s.business.filter(F.col("business_type") == "Hospital").select("name", "budget")
+    out = hospitals.join(spend, "name", "left").select(
+        "name", "budget", F.coalesce("spend", F.lit(0).cast("decimal(38,2)")).alias("spend"))
+    pct = F.when(F.col("budget").isNull() | (F.col("budget") == 0), F.lit(None)).otherwise(
+        F.round(F.try_divide(F.col("spend").cast("decimal(28,2)") * 100, F.col("budget").cast("decimal(20,4)")), 2))
+    return out.withColumn("spend_pct_of_budget", pct.cast("decimal(38,2)"))
+
+
+HOSPITAL_BUDGET_UTILIZATION_SQL = f"""
+WITH s AS (SELECT hospital AS name, round(sum(amount), 2) AS spend FROM ({PRICED_LINES_SQL}) GROUP BY 1)
+SELECT b.name, b.budget, coalesce(s.spend, 0) AS spend,
+       CASE WHEN b.budget IS NULL OR b.budget = 0 THEN NULL
+            ELSE CAST(round(CAST(coalesce(s.spend, 0) AS DECIMAL(38,10)) * 100 / b.budget, 2) AS DECIMAL(38,2)) END
+         AS spend_pct_of_budget
+FROM business b LEFT JOIN s ON s.name = b.name WHERE b.business_type = 'Hospital'
+"""
+
+
+def manufacturer_stock_value(s: Snapshot) -> DataFrame:
+    """Per manufacturer: units held, their value at its own listed prices, and units it does not list."""
+    makers = s.business.filter(F.col("business_type") == "Manufacturer").select(
+        F.col("name").alias("manufacturer"))
+    held = s.stock.select(F.col("inventory_business").alias("manufacturer"), "product_id", "quantity").join(
+        makers, "manufacturer", "left_semi")
+    priced = held.join(s.catalog_item, ["manufacturer", "product_id"], "left")
+    return (priced.groupBy("manufacturer")
+            .agg(F.sum("quantity").alias("units"),
+                 F.coalesce(round2(F.sum((F.col("price") * F.col("quantity")).cast("decimal(38,4)"))),
+                            F.lit(0).cast("decimal(38,2)")).alias("listed_value"),
+                 F.sum(F.when(F.col("price").isNull(), F.col("quantity")).otherwise(0)).alias("unpriced_units")))
+
+
+MANUFACTURER_STOCK_VALUE_SQL = """
+SELECT s.inventory_business AS manufacturer, CAST(sum(s.quantity) AS BIGINT) AS units,
+       coalesce(round(sum(c.price * s.quantity), 2), 0) AS listed_value,
+       CAST(sum(CASE WHEN c.price IS NULL THEN s.quantity ELSE 0 END) AS BIGINT) AS unpriced_units
+FROM stock s LEFT JOIN catalog_item c ON c.manufacturer = s.inventory_business AND c.product_id = s.product_id
+WHERE s.inventory_business IN (SELECT name FROM business WHERE business_type = 'Manufacturer')
+GROUP BY 1
+"""
