@@ -369,19 +369,22 @@ def stream_hospital_budgets(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------------------ report refresh
 
-REPORT_JOBS = {
-    "hospital_transactions_report": hospital_transactions_report,
-    "num_of_admin_list": num_of_admin_list,
-    "product_usage_list": product_usage_list,
-    "hospital_total_expenditure": hospital_total_expenditure,
-    "manufacturer_catalog_report": manufacturer_catalog_report,
-    "doctor_subordinate_usage_log_report": doctor_subordinate_usage_log_report,
-    "explore_product": explore_product,
-    "show_product_usage": show_product_usage,
-    "show_hospital_aggregate_usage": show_hospital_aggregate_usage,
-    "business_search": business_search,
-    "manufacturer_transaction_report": manufacturer_transaction_report,
-    "get_user_types": get_user_types,
+# How each report is computed from a snapshot and the arguments of its latest call.
+REPORTS = {
+    "hospital_transactions_report": lambda s, a: reports.hospital_transactions_report(
+        s, _arg(a, 0), _arg(a, 1), _arg(a, 2)),
+    "num_of_admin_list": lambda s, a: reports.num_of_admin_list(s),
+    "product_usage_list": lambda s, a: reports.product_usage_list(s),
+    "hospital_total_expenditure": lambda s, a: reports.hospital_total_expenditure(s),
+    "manufacturer_catalog_report": lambda s, a: reports.manufacturer_catalog_report(s, _arg(a, 0)),
+    "doctor_subordinate_usage_log_report": lambda s, a: reports.doctor_subordinate_usage_log_report(
+        s, _arg(a, 0)),
+    "explore_product": lambda s, a: reports.explore_product(s, _arg(a, 0)),
+    "show_product_usage": lambda s, a: reports.show_product_usage(s),
+    "show_hospital_aggregate_usage": lambda s, a: reports.show_hospital_aggregate_usage(s),
+    "business_search": lambda s, a: reports.business_search(s, _arg(a, 0), _arg(a, 1)),
+    "manufacturer_transaction_report": lambda s, a: reports.manufacturer_transaction_report(s, _arg(a, 0)),
+    "get_user_types": lambda s, a: reports.get_user_types(s),
 }
 
 
@@ -389,15 +392,25 @@ def refresh_report_tables(spark: SparkSession, path: str, out_dir: str | None =
     """Recompute the twelve reports and write each to ``<out_dir>/<report>_result``.
 
     Parameterised reports use the arguments of their latest captured call
-    and are empty when never called.  ``out_dir`` defaults to a new folder
-    under the checkpoint root; within it each result table is replaced.
-    Returns one row per report with the number of rows written.
+    (found for all of them in one pass over the call log) and are empty when
+    never called.  ``out_dir`` defaults to a new folder under the checkpoint
+    root; within it each result table is replaced.  Returns one row per
+    report with the number of rows written.
     """
     out_dir = out_dir or scratch_path(spark, "report-tables")
+    snapshot = load_snapshot(spark, path)
+    parameterised = [name for name, spec in call_log.PROCEDURES.items() if name in REPORTS and spec]
+    latest = {r["proc_name"]: list(r["a"]) for r in (
+        load_call_log(spark, path).filter(F.col("proc_name").isin(parameterised))
+        .groupBy("proc_name").agg(F.max_by("args", "seq").alias("a")).collect())}
     counts = []
-    for name, job in REPORT_JOBS.items():
+    for name, build in REPORTS.items():
+        args = latest.get(name)
+        out = build(snapshot, args)
+        if name in parameterised and args is None:
+            out = out.filter(F.lit(False))
         target = f"{out_dir}/{name}_result"
-        job(spark, path).write.mode("overwrite").parquet(target)
+        out.write.mode("overwrite").parquet(target)
         counts.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
