@@ -19,17 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_doctor
-from carechain.session import checkpoint_root
+from carechain.session import cut_lineage as _cut
 from carechain.sources.tables import Snapshot
 
 MAX_ROUNDS = 10_000
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _reporting_edges(s: Snapshot) -> DataFrame:
     """(manager, subordinate) for each doctor with a manager."""
     return (s.app_user.filter(is_doctor("user_type") & F.col("doctor_manager").isNotNull())

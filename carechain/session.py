@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/carechain/{label}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and continue from it.
+
+    Used between the rounds of iterative jobs: the lineage stays short and a
+    lost executor costs at most the current round.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
