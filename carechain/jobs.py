@@ -22,7 +22,7 @@ from carechain.streaming import running
 def latest_call_args(spark: SparkSession, path: str, proc_name: str) -> list | None:
     """Arguments of the latest captured call of ``proc_name``, or None if never called.
 
-    Only one row (the arguments of the largest seq) reaches the driver.
+    Only one row (the arguments of the largest seq) reaches the Spark driver.
     """
     row = (load_call_log(spark, path).filter(F.col("proc_name") == proc_name)
            .agg(F.max_by("args", "seq").alias("a")).first())

@@ -3,7 +3,7 @@
 Purchase lines store no price: money is always the current catalog price
 times the stored quantity.  Every stored line row counts, repeated rows
 included.  The joins are left to Catalyst and adaptive execution: the catalog
-is reference data, so its join becomes a broadcast whenever its measured size
+is lookup data of bounded size, so its join becomes a broadcast whenever its measured size
 is under ``spark.sql.autoBroadcastJoinThreshold`` and a sort-merge join
 otherwise; no broadcast is forced on a table that could grow.
 """
