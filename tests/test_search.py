@@ -39,3 +39,47 @@ def test_batch_matches_single_searches(spark):
     assert 14 not in by_seq
     assert by_seq[9] == {"Acme 100% Supply", "Back" + B + "slash Med"}
     assert SCHEMAS["business"].names[0] == "name"
+
+
+def _brute_like(text, value):
+    """Reference matcher: '%' + value + '%', backslash escapes, case folded by lower()."""
+    import re
+    if text is None or value is None:
+        return None
+    out, i = [], 0
+    while i < len(value):
+        c = value[i]
+        if c == "\\":
+            if i + 1 < len(value):
+                out.append(re.escape(value[i + 1].lower()))
+                i += 2
+                continue
+            out.append(re.escape("\\"))
+        elif c == "%":
+            out.append(".*")
+        elif c == "_":
+            out.append(".")
+        else:
+            out.append(re.escape(c.lower()))
+        i += 1
+    return re.fullmatch(".*" + "".join(out) + ".*", text.lower(), re.DOTALL) is not None
+
+
+def test_patterns_match_brute_force(spark):
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+
+    from carechain.functions.columns import contains_pattern
+
+    alphabet = st.sampled_from(["a", "B", "é", "%", "_", "\\", " ", "x"])
+    pairs = st.lists(st.tuples(st.text(alphabet, max_size=6), st.text(alphabet, max_size=4)), min_size=1,
+                     max_size=40)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(rows=pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "t string, v string")
+        got = [r[0] for r in df.select(contains_pattern("t", "v")).collect()]
+        assert got == [_brute_like(t, v) for t, v in rows], rows
+
+    check()
