@@ -97,10 +97,10 @@ def supply_network_components(s: Snapshot) -> DataFrame:
         offered = (edges.join(labels.select(F.col("name").alias("b"), F.col("component").alias("c")), "b")
                    .groupBy(F.col("a").alias("name")).agg(F.min("c").alias("offer")))
         nxt = _cut(labels.join(offered, "name", "left").select(
-            "name", F.least("component", F.coalesce("offer", "component")).alias("component")))
-        changed = (nxt.alias("n").join(labels.alias("o"), "name")
-                   .filter(F.col("n.component") != F.col("o.component")).count())
-        labels = nxt
+            "name", F.least("component", F.coalesce("offer", "component")).alias("component"),
+            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed")))
+        changed = nxt.filter("changed").count()
+        labels = nxt.select("name", "component")
         if changed == 0:
             break
     return labels
