@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-import pytest
 
 from carechain.operators import estimates, graphs
 from carechain.sources.tables import load_snapshot
