@@ -178,6 +178,9 @@ stratified_line_sample = _audit(estimates.stratified_line_sample)
 
 # ------------------------------------------------------------------ call log
 
+REQUEST_FILE_BUCKETS = 64
+
+
 def parse_call_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Validate every distinct call; write one typed request table per procedure and a quarantine.
 
@@ -187,7 +190,11 @@ def parse_call_log(spark: SparkSession, path: str, out_dir: str | None = None) -
     """
     log = load_call_log(spark, path)
     out_dir = out_dir or scratch_path(spark, "parsed-calls")
-    call_log.typed_calls(log).write.partitionBy("proc_name").mode("errorifexists").parquet(f"{out_dir}/requests")
+    # Cluster by procedure and a hash bucket of seq before the partitioned write, so each
+    # procedure's folder gets at most REQUEST_FILE_BUCKETS files however many tasks ran.
+    typed = call_log.typed_calls(log)
+    typed = typed.repartition("proc_name", F.pmod(F.xxhash64("seq"), F.lit(REQUEST_FILE_BUCKETS)))
+    typed.write.partitionBy("proc_name").mode("errorifexists").parquet(f"{out_dir}/requests")
     call_log.malformed_calls(log).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return call_log.parse_call_log(log)
 
