@@ -62,8 +62,8 @@ def decimal_value(c: str | Column, type_: str = EXACT_DECIMAL) -> Column:
 
 
 def money4(c: Column) -> Column:
-    """Round half up to 4 places, the stored money type."""
-    return F.round(c, 4).cast("decimal(18,4)")
+    """Round half up to 4 places, the stored money type; NULL when the amount does not fit."""
+    return F.round(c, 4).try_cast("decimal(18,4)")
 
 
 def date_ok(c: str | Column) -> Column:
@@ -96,7 +96,7 @@ def sha1_hex(c: str | Column) -> Column:
 
 def round2(c: Column) -> Column:
     """Round half up to 2 places (Spark rounds decimals half up)."""
-    return F.round(c, 2)
+    return F.round(c, 2).cast("decimal(38,2)")
 
 
 def div_round2(numerator: Column, denominator: Column, numerator_type: str = "decimal(28,2)") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_admin, is_doctor
 from carechain.operators import audits, cascades, estimates, graphs, ledger, loads, reports, updates
-from carechain.session import scratch_path
+from carechain.session import scratch_path, shared_folder
 from carechain.sources import call_log
 from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
 from carechain.streaming import running
@@ -178,22 +178,18 @@ stratified_line_sample = _audit(estimates.stratified_line_sample)
 
 # ------------------------------------------------------------------ call log
 
-REQUEST_FILE_BUCKETS = 64
-
-
 def parse_call_log(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Validate every distinct call; write one typed request table per procedure and a quarantine.
 
     The typed tables go to ``<out_dir>/requests/proc_name=<name>`` and the
-    malformed calls, with their raw arguments, to ``<out_dir>/quarantine``;
+    malformed calls, with their raw arguments, to ``<out_dir>/quarantine``.
+    Passwords are written as digests only;
     ``out_dir`` defaults to a new folder under the checkpoint root.
     """
     log = load_call_log(spark, path)
     out_dir = out_dir or scratch_path(spark, "parsed-calls")
-    # Cluster by procedure and a hash bucket of seq before the partitioned write, so each
-    # procedure's folder gets at most REQUEST_FILE_BUCKETS files however many tasks ran.
-    typed = call_log.typed_calls(log)
-    typed = typed.repartition("proc_name", F.pmod(F.xxhash64("seq"), F.lit(REQUEST_FILE_BUCKETS)))
+    # The hint gathers a procedure's calls and splits the large ones over several files.
+    typed = call_log.typed_calls(log).hint("rebalance", "proc_name")
     typed.write.partitionBy("proc_name").mode("errorifexists").parquet(f"{out_dir}/requests")
     call_log.malformed_calls(log).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return call_log.parse_call_log(log)
@@ -400,11 +396,11 @@ def refresh_report_tables(spark: SparkSession, path: str, out_dir: str | None =
 
     Parameterised reports use the arguments of their latest captured call
     (found for all of them in one pass over the call log) and are empty when
-    never called.  ``out_dir`` defaults to a new folder under the checkpoint
-    root; within it each result table is replaced.  Returns one row per
+    never called.  ``out_dir`` defaults to ``report-tables`` in the shared
+    checkpoint folder; each refresh replaces the tables there.  Returns one row per
     report with the number of rows written.
     """
-    out_dir = out_dir or scratch_path(spark, "report-tables")
+    out_dir = out_dir or f"{shared_folder(spark)}/carechain/report-tables"
     snapshot = load_snapshot(spark, path)
     parameterised = [name for name, spec in call_log.PROCEDURES.items() if name in REPORTS and spec]
     latest = {r["proc_name"]: list(r["a"]) for r in (

@@ -22,8 +22,6 @@ from carechain.functions.columns import is_doctor
 from carechain.session import cut_lineage as _cut
 from carechain.sources.tables import Snapshot
 
-MAX_ROUNDS = 10_000
-
 
 def _reporting_edges(s: Snapshot) -> DataFrame:
     """(manager, subordinate) for each doctor with a manager."""
@@ -42,7 +40,7 @@ def manager_chain_closure(s: Snapshot) -> DataFrame:
     found = _cut(edges.withColumn("depth", F.lit(1)))
     frontier = found
     depth = 1
-    while depth < MAX_ROUNDS:
+    while True:
         step = (frontier.select("manager", F.col("subordinate").alias("via"))
                 .join(edges.select(F.col("manager").alias("via"), "subordinate"), "via")
                 .select("manager", "subordinate").distinct()
@@ -89,11 +87,12 @@ def supply_network_components(s: Snapshot) -> DataFrame:
         F.col("id").alias("transaction_id"), F.col("hospital").alias("a"))
     pairs = (s.purchase_item.select("transaction_id", F.col("manufacturer").alias("b"))
              .join(heads, "transaction_id").select("a", "b").distinct())
+    pairs = _cut(pairs)
     edges = _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
                  .filter(F.col("a") != F.col("b")).distinct())
     nodes = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
     labels = _cut(nodes.withColumn("component", F.col("name")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = (edges.join(labels.select(F.col("name").alias("b"), F.col("component").alias("c")), "b")
                    .groupBy(F.col("a").alias("name")).agg(F.min("c").alias("offer")))
         nxt = _cut(labels.join(offered, "name", "left").select(

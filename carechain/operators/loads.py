@@ -97,7 +97,8 @@ def add_catalog_item(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]
     r = _flag(r, makers, ["manufacturer"], "is_maker")
     r = _flag(r, s.product.select(F.col("id").alias("product_id")), ["product_id"], "known")
     r = _flag(r, s.catalog_item, ["manufacturer", "product_id"], "taken")
-    r = r.withColumn("valid", F.col("is_maker") & F.col("known") & ~F.col("taken") & F.col("price_ok"))
+    r = r.withColumn("valid", F.col("is_maker") & F.col("known") & ~F.col("taken") & F.col("price_ok")
+                     & (F.col("price_value").isNull() | money4(F.col("price_value")).isNotNull()))
     r = first_valid_per_key(r, ["manufacturer", "product_id"])
     added = r.filter("applied").select("manufacturer", "product_id", money4(F.col("price_value")).alias("price"))
     return s.replace(catalog_item=s.catalog_item.unionByName(added)), outcomes(r)

@@ -604,18 +604,18 @@ def manufacturer_stock_value(s: Snapshot) -> DataFrame:
         F.col("name").alias("manufacturer"))
     held = s.stock.select(F.col("inventory_business").alias("manufacturer"), "product_id", "quantity").join(
         makers, "manufacturer", "left_semi")
-    priced = held.join(s.catalog_item, ["manufacturer", "product_id"], "left")
+    priced = held.join(s.catalog_item.withColumn("listed", F.lit(True)), ["manufacturer", "product_id"], "left")
     return (priced.groupBy("manufacturer")
             .agg(F.sum("quantity").alias("units"),
                  F.coalesce(round2(F.sum((F.col("price") * F.col("quantity")).cast("decimal(38,4)"))),
                             F.lit(0).cast("decimal(38,2)")).alias("listed_value"),
-                 F.sum(F.when(F.col("price").isNull(), F.col("quantity")).otherwise(0)).alias("unpriced_units")))
+                 F.sum(F.when(F.col("listed").isNull(), F.col("quantity")).otherwise(0)).alias("unlisted_units")))
 
 
 MANUFACTURER_STOCK_VALUE_SQL = """
 SELECT s.inventory_business AS manufacturer, CAST(sum(s.quantity) AS BIGINT) AS units,
        coalesce(round(sum(c.price * s.quantity), 2), 0) AS listed_value,
-       CAST(sum(CASE WHEN c.price IS NULL THEN s.quantity ELSE 0 END) AS BIGINT) AS unpriced_units
+       CAST(sum(CASE WHEN c.manufacturer IS NULL THEN s.quantity ELSE 0 END) AS BIGINT) AS unlisted_units
 FROM stock s LEFT JOIN catalog_item c ON c.manufacturer = s.inventory_business AND c.product_id = s.product_id
 WHERE s.inventory_business IN (SELECT name FROM business WHERE business_type = 'Manufacturer')
 GROUP BY 1

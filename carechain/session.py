@@ -57,6 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, the same for every session; else the session's own."""
+    root = checkpoint_root(spark)
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or root).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/carechain/{label}-{uuid.uuid4().hex}"

@@ -106,6 +106,19 @@ def _parsed(kind: str, raw: Column) -> tuple[Column | None, Column | None]:
     return value, ok
 
 
+def _readable(kind: str, raw: Column) -> Column | None:
+    """Whether an argument is written as its type asks, however large the number."""
+    pattern = {"int!": C.INTEGER_TEXT, "int": C.INTEGER_TEXT, "dec!": C.DECIMAL_TEXT, "dec": C.DECIMAL_TEXT}.get(kind)
+    if pattern is None:
+        return _parsed(kind, raw)[1]
+    ok = F.coalesce(F.trim(raw).rlike(pattern), F.lit(False))
+    return ok if kind.endswith("!") else raw.isNull() | ok
+
+
+# Arguments given in plain text that must only be stored as digests.
+SECRET_ARGUMENTS = ("password", "new_password")
+
+
 def distinct_calls(call_log: DataFrame) -> DataFrame:
     """One row per seq: repeated deliveries are identical copies."""
     return call_log.dropDuplicates(["seq"])
@@ -116,7 +129,7 @@ def _well_formed(proc: Column, args: Column) -> Column:
     for name, spec in PROCEDURES.items():
         checks = [F.size(args) == len(spec)]
         for i, (_, kind) in enumerate(spec):
-            _, ok = _parsed(kind, F.get(args, i))
+            ok = _readable(kind, F.get(args, i))
             if ok is not None:
                 checks.append(ok)
         cond = reduce(lambda a, b: a & b, checks)
@@ -170,14 +183,20 @@ def requests(call_log: DataFrame, proc_name: str) -> DataFrame:
 
 
 def malformed_calls(call_log: DataFrame) -> DataFrame:
-    """Calls that are not well formed, with their raw arguments (for quarantine)."""
+    """Calls that are not well formed, with their raw arguments (for quarantine).
+
+    In a malformed call any argument may be the password, so those of the procedures that take one
+    are all replaced by their digests.
+    """
+    secret = [name for name, spec in PROCEDURES.items() if any(a in SECRET_ARGUMENTS for a, _ in spec)]
     calls = distinct_calls(call_log)
     return (calls.withColumn("well_formed", _well_formed(F.col("proc_name"), F.col("args")))
-            .filter(~F.col("well_formed")).drop("well_formed"))
+            .filter(~F.col("well_formed")).drop("well_formed")
+            .withColumn("args", F.when(F.col("proc_name").isin(secret), F.transform("args", C.sha1_hex)).otherwise(F.col("args"))))
 
 
 def typed_calls(call_log: DataFrame) -> DataFrame:
-    """Every distinct call with its arguments by name, typed, in one wide table.
+    """Every well-formed call, once, with its arguments by name, typed, in one wide table.
 
     Written partitioned by proc_name, each procedure's partition is its typed
     request table; a column a procedure does not take is NULL there.
@@ -197,20 +216,19 @@ def typed_calls(call_log: DataFrame) -> DataFrame:
                 if n == name:
                     pick = F.when((proc == p) & (F.size("args") == len(spec)), F.get(F.col("args"), i))
                     raw = pick if raw is None else F.coalesce(raw, pick)
-        cols.append(raw.alias(name))
+        cols.append((C.sha1_hex(raw) if name in SECRET_ARGUMENTS else raw).alias(name))
         value, _ = _parsed(kind, raw)
         if value is not None:
             cols.append(value.alias(f"{name}_value"))
-    return calls.select(*cols)
+    return calls.select(*cols).filter("well_formed")
 
 
 def _duck_ok(kind: str, raw: str) -> str | None:
     t = f"trim({raw})"
     if kind in ("int!", "int"):
-        width = "BIGINT" if kind == "int!" else "INTEGER"
-        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS {width}) IS NOT NULL)"
+        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+'))"
     elif kind in ("dec!", "dec"):
-        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') AND TRY_CAST({t} AS DECIMAL(38,12)) IS NOT NULL)"
+        ok = f"(regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?'))"
     elif kind == "date":
         ok = f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({t} AS DATE) IS NOT NULL)"
     elif kind == "ts":
