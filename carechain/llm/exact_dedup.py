@@ -7,13 +7,18 @@ through, and only the possibly repeated ones are shuffled to find their group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carechain.llm import slots
 from carechain.session import cut_lineage
 
 
+def _digest(text: Column) -> Column:
+    """SHA-256 of a text without its white space; null counts as empty."""
+    return F.sha2(F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\f\r", ""), 256)
+
+
 def duplicate_groups(docs: DataFrame, max_filter_bytes: int = slots.DEFAULT_MAX_BYTES) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): its group of equal texts and whether it stays.
 
@@ -23,10 +28,8 @@ def duplicate_groups(docs: DataFrame, max_filter_bytes: int = slots.DEFAULT_MAX_
     counts in ``group_size`` and shares the verdict.  An empty table gives no rows; other columns
     are ignored.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
     digests = cut_lineage(docs.select(
-        "doc_id", F.length(text).alias("n_code_points"),
-        F.sha2(F.translate(text, " \t\n\x0b\f\r", ""), 256).alias("text_sha256")))
+        "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_code_points"), _digest(F.col("text")).alias("text_sha256")))
 
     key = F.col("text_sha256")
     buckets = slots.bucket_count(digests.count(), max_bytes=max_filter_bytes)
@@ -49,6 +52,17 @@ def duplicate_groups(docs: DataFrame, max_filter_bytes: int = slots.DEFAULT_MAX_
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; rows without a doc_id stay too."""
-    dropped = duplicate_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Of rows that repeat both doc_id and text, one stays.  Rows that share a doc_id but differ in text
+    are judged one by one.  Rows without a doc_id all stay.
+    """
+    groups = duplicate_groups(docs)
+    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("_known_id"), F.col("text_sha256").alias("_known_text"))
+    repeated = cut_lineage(groups.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id", "text_sha256").count().filter("count > 1").select(
+        F.col("doc_id").alias("_known_id"), F.col("text_sha256").alias("_known_text")))
+    same = (F.col("doc_id") == F.col("_known_id")) & (_digest(F.col("text")) == F.col("_known_text"))
+    if repeated.isEmpty():
+        return docs.join(dropped, same, "left_anti")
+    once = docs.join(repeated, same, "left_semi").withColumn("_known_text", _digest(F.col("text"))).dropDuplicates(["doc_id", "_known_text"])
+    return docs.join(dropped.unionByName(repeated), same, "left_anti").unionByName(once.drop("_known_text"))

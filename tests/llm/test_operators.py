@@ -42,6 +42,12 @@ def test_exact_groups(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_exact_copies_among_repeated_ids(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "ab", "x"), (2, "other", "x"), (3, "other", "x"), (4, None, None)]
+    kept = exact_dedup.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(1, "a b"), (2, "other"), (4, "")]
+
+
 def test_exact_groups_with_a_full_filter(docs):
     # Four kilobytes are the smallest filter; results don't depend on its size.
     assert exact_dedup.duplicate_groups(docs, max_filter_bytes=4096).filter("kept").count() == exact_dedup.duplicate_groups(docs).filter("kept").count()
