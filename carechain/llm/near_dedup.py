@@ -232,6 +232,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that stay, one for each group, with all their columns."""
-    dropped = near_duplicates(docs, words, percent).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay, one for each group, with all their columns.
+
+    Rows are told apart by doc_id and text together: rows that share an id but not their text are
+    judged one by one, and rows without an id take part like any other.  Rows that repeat both share
+    their verdict.
+    """
+    row = F.xxhash64("doc_id", "text")
+    judged = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, percent)
+    return docs.join(judged.filter(~F.col("kept")).select(F.col("doc_id").alias("_row")), row == F.col("_row"), "left_anti")

@@ -67,6 +67,14 @@ def test_near_groups(docs):
     assert got == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_near_copies_among_repeated_ids(spark):
+    near = "a b c d e f g h i j k l m n o p q r s t u v w x y z"
+    rows = [(1, near), (2, near + " more"), (2, "quite another text that nothing else resembles at all"), (None, near + " again"), (None, None)]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = [r["text"] for r in kept]
+    assert len(kept) == 3 and rows[2][1] in texts and None in texts
+
+
 def test_mix(docs):
     got = mixing.mix(docs, block_words=16).collect()
     sizes = {k: len(re.findall(WORD, t)) for k, t in _texts(docs).items()}
