@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_admin, is_doctor
 from carechain.operators import audits, cascades, estimates, graphs, ledger, loads, reports, updates
-from carechain.session import scratch_path, shared_folder
+from carechain.session import cut_lineage, scratch_path, shared_folder
 from carechain.sources import call_log
 from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
 from carechain.streaming import running
@@ -207,10 +207,11 @@ def apply_calls(spark: SparkSession, path: str, proc_name: str, operator, write:
 
     The changed tables are written to ``out_dir`` (default: a new folder
     under the checkpoint root) and read back, so the returned snapshot starts
-    from stored data.  Returns (next snapshot, outcomes).
+    from stored data.  The call log is read and deduplicated once, however many
+    tables change.  Returns (next snapshot, outcomes).
     """
     snapshot = load_snapshot(spark, path)
-    reqs = call_log.requests(load_call_log(spark, path), proc_name)
+    reqs = cut_lineage(call_log.requests(load_call_log(spark, path), proc_name))
     nxt, outcome = operator(snapshot, reqs)
     out_dir = out_dir or scratch_path(spark, proc_name)
     written = write_snapshot(nxt, out_dir, only=write)

@@ -8,7 +8,8 @@ its lineage nor loses work when an executor goes away.
 * ``manager_cycles``: pointer jumping (doubling) on the doctor-to-manager
   function, about log2(n) joins.
 * ``supply_network_components``: minimum-label propagation over the
-  hospital-manufacturer edges until no label changes.
+  hospital-manufacturer edges, each label then replaced by its own label, so
+  that the distance a label travels grows with every round.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from carechain.session import cut_lineage as _cut
 from carechain.sources.tables import Snapshot
 
 
+# Levels of a reporting chain that are stored one by one before they are put together.
+LEVELS_PER_TABLE = 16
+
+
 def _reporting_edges(s: Snapshot) -> DataFrame:
     """(manager, subordinate) for each doctor with a manager."""
     return (s.app_user.filter(is_doctor("user_type") & F.col("doctor_manager").isNotNull())
@@ -49,7 +54,9 @@ def manager_chain_closure(s: Snapshot) -> DataFrame:
         frontier = _cut(step.withColumn("depth", F.lit(depth)))
         if frontier.isEmpty():
             break
-        found = _cut(found.unionByName(frontier))
+        found = found.unionByName(frontier)
+        if depth % LEVELS_PER_TABLE == 0:
+            found = _cut(found)
     return found.select("manager", "subordinate", F.col("depth").cast("int").alias("depth"))
 
 
@@ -95,9 +102,11 @@ def supply_network_components(s: Snapshot) -> DataFrame:
     while True:
         offered = (edges.join(labels.select(F.col("name").alias("b"), F.col("component").alias("c")), "b")
                    .groupBy(F.col("a").alias("name")).agg(F.min("c").alias("offer")))
-        nxt = _cut(labels.join(offered, "name", "left").select(
-            "name", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed")))
+        lower = labels.join(offered, "name", "left").select(
+            "name", F.col("component").alias("old"), F.least("component", "offer").alias("near"))
+        ahead = labels.select(F.col("name").alias("near"), F.col("component").alias("far"))
+        nxt = _cut(lower.join(ahead, "near").select(
+            "name", F.least("near", "far").alias("component"), (F.least("near", "far") < F.col("old")).alias("changed")))
         changed = nxt.filter("changed").count()
         labels = nxt.select("name", "component")
         if changed == 0:

@@ -9,7 +9,7 @@ lowest seq per key wins and the later ones find the key taken.
 
 Plan shape: semi/anti joins against the parents and the existing keys, then
 ``row_number`` over the requests of one key (requests only, never the table),
-then ``unionByName`` onto the table.
+then the new rows are appended to the table.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carechain.functions.columns import is_doctor, money4, sha1_hex
-from carechain.sources.tables import SCHEMAS, Snapshot
+from carechain.functions.columns import is_doctor, money4
+from carechain.sources.tables import Snapshot
 
 
 def _flag(df: DataFrame, keys: DataFrame, on, name: str) -> DataFrame:
@@ -37,10 +37,6 @@ def outcomes(reqs: DataFrame) -> DataFrame:
     return reqs.select("seq", F.coalesce("applied", F.lit(False)).alias("applied"))
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
-
-
 def create_zero_inventory(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Add stock rows (business, product, 0) for pairs with none; the site and product must exist."""
     r = reqs.select("seq", F.col("business").alias("inventory_business"), "product_id")
@@ -50,7 +46,7 @@ def create_zero_inventory(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataF
     r = r.withColumn("valid", F.col("site") & F.col("known") & ~F.col("taken"))
     r = first_valid_per_key(r, ["inventory_business", "product_id"])
     added = r.filter("applied").select("inventory_business", "product_id", F.lit(0).cast("bigint").alias("quantity"))
-    return s.replace(stock=s.stock.unionByName(added)), outcomes(r)
+    return s.append(stock=added), outcomes(r)
 
 
 def add_usage_log(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
@@ -63,7 +59,7 @@ def add_usage_log(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
                      & (F.col("doctor").isNull() | F.col("is_doc")) & F.col("timestamp_ok"))
     r = first_valid_per_key(r, ["id"])
     added = r.filter("applied").select("id", "doctor", F.col("timestamp_value").alias("logged_at"))
-    return s.replace(usage_log=s.usage_log.unionByName(_conform(added, "usage_log"))), outcomes(r)
+    return s.append(usage_log=added), outcomes(r)
 
 
 def add_transaction(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
@@ -76,7 +72,7 @@ def add_transaction(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
                      & (F.col("hospital").isNull() | F.col("is_hosp")) & F.col("date_ok"))
     r = first_valid_per_key(r, ["id"])
     added = r.filter("applied").select("id", "hospital", F.col("date_value").alias("purchase_date"))
-    return s.replace(purchase=s.purchase.unionByName(_conform(added, "purchase"))), outcomes(r)
+    return s.append(purchase=added), outcomes(r)
 
 
 def add_product(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
@@ -86,7 +82,7 @@ def add_product(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
     r = r.withColumn("valid", F.col("id").isNotNull() & ~F.col("taken"))
     r = first_valid_per_key(r, ["id"])
     added = r.filter("applied").select("id", "name_color", "name_type")
-    return s.replace(product=s.product.unionByName(added)), outcomes(r)
+    return s.append(product=added), outcomes(r)
 
 
 def add_catalog_item(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
@@ -101,7 +97,7 @@ def add_catalog_item(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]
                      & (F.col("price_value").isNull() | money4(F.col("price_value")).isNotNull()))
     r = first_valid_per_key(r, ["manufacturer", "product_id"])
     added = r.filter("applied").select("manufacturer", "product_id", money4(F.col("price_value")).alias("price"))
-    return s.replace(catalog_item=s.catalog_item.unionByName(added)), outcomes(r)
+    return s.append(catalog_item=added), outcomes(r)
 
 
 def add_business(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
@@ -126,16 +122,11 @@ def add_business(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
         F.col("inventory_city").alias("address_city"), F.col("inventory_state").alias("address_state"),
         F.col("inventory_zip").alias("address_zip"))
     sites = sites.join(s.inventory.select("owner"), "owner", "left_anti")
-    return (s.replace(business=s.business.unionByName(_conform(businesses, "business")),
-                      inventory=s.inventory.unionByName(sites)),
-            outcomes(r))
+    return s.append(business=businesses, inventory=sites), outcomes(r)
 
 
 def add_user(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Register users with a SHA-1 password digest and their doctor and admin roles.
-
-    The plain-text password never leaves this plan: only its digest is kept.
-    """
+    """Register users with their password digest (requests hold no plain text) and their doctor and admin roles."""
     doc = is_doctor("user_type")
     adm = F.coalesce(F.col("user_type").contains("Admin"), F.lit(False))
     hospitals = s.business.filter(F.col("business_type") == "Hospital").select(
@@ -148,11 +139,11 @@ def add_user(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
                      & (~adm | F.col("managing_business").isNull() | F.col("biz_ok")))
     r = first_valid_per_key(r, ["username"])
     added = r.filter("applied").select(
-        "username", "email", sha1_hex("password").alias("password"), "fname", "lname", "user_type",
+        "username", "email", "password", "fname", "lname", "user_type",
         F.when(doc, F.col("working_hospital")).alias("doctor_hospital"),
         F.lit(None).cast("string").alias("doctor_manager"),
         F.when(adm, F.col("managing_business")).alias("admin_business"))
-    return s.replace(app_user=s.app_user.unionByName(added)), outcomes(r)
+    return s.append(app_user=added), outcomes(r)
 
 
 def _calls_sql(proc: str, n_args: int) -> str:

@@ -161,10 +161,13 @@ FROM ({PRICED_LINES_SQL}) GROUP BY hospital, manufacturer
 
 def revenue_by_manufacturer(s: Snapshot) -> DataFrame:
     """Revenue, units, purchases and distinct buying hospitals per manufacturer."""
-    return (priced_lines(s).groupBy("manufacturer")
-            .agg(round2(F.sum("amount")).alias("revenue"), F.sum("quantity").alias("units"),
-                 F.count_distinct("transaction_id").alias("purchases"),
-                 F.count_distinct("hospital").alias("hospitals")))
+    # A purchase has one hospital, so purchases add up over hospitals and only one distinct count is left.
+    pairs = priced_lines(s).groupBy("manufacturer", "hospital").agg(
+        F.sum("amount").alias("spend"), F.sum("quantity").alias("units"),
+        F.count_distinct("transaction_id").alias("purchases"))
+    return pairs.groupBy("manufacturer").agg(
+        round2(F.sum("spend")).alias("revenue"), F.sum("units").alias("units"),
+        F.sum("purchases").alias("purchases"), F.count("hospital").alias("hospitals"))
 
 
 REVENUE_BY_MANUFACTURER_SQL = f"""
@@ -478,16 +481,16 @@ WHERE a.a IS NOT NULL AND (
 
 # ---------------------------------------------------------------- search batches
 
-def _grams(text: Column, size: int) -> Column:
+def _grams(text: Column, size: Column) -> Column:
     """All substrings of ``size`` characters of ``text``, as an array (empty when shorter)."""
     return F.when(F.length(text) >= size, F.transform(
-        F.sequence(F.lit(1), F.length(text) - size + 1), lambda i: F.substr(text, i, F.lit(size)))
+        F.sequence(F.lit(1), F.length(text) - size + 1), lambda i: F.substr(text, i, size))
     ).otherwise(F.array().cast("array<string>"))
 
 
-# Searches without a literal character are answered by a join on the column
-# name alone; their side is broadcast when there are at most this many.
-BROADCAST_SEARCHES = 10_000
+# Searches without a literal character meet every business; the businesses of
+# one column are dealt over this many parts, so no task holds them all.
+WILDCARD_PARTS = 64
 
 
 def business_search_batch(s: Snapshot, searches: DataFrame) -> DataFrame:
@@ -523,29 +526,26 @@ def business_search_batch(s: Snapshot, searches: DataFrame) -> DataFrame:
         *[x for c in BUSINESS_COLUMNS for x in (F.lit(c), F.lower(F.col(c)))])).alias("col", "v")).filter(
         F.col("v").isNotNull())
 
-    def verify(cands: DataFrame) -> DataFrame:
-        checked = cands.join(values, ["col", "name"]).filter(
-            F.like(F.col("v"), F.concat(F.lit("%"), F.col("pattern"), F.lit("%"))))
-        return checked.select("seq", "name")
-
-    wild = q.filter(F.col("g") == 0).select("seq", "col", "pattern")
-    if wild.count() <= BROADCAST_SEARCHES:
-        wild = F.broadcast(wild)
-    results = [verify(values.select("col", "name").join(wild, "col"))]
-    sizes = [row["g"] for row in q.filter(F.col("g") > 0).select("g").distinct().collect()]
-    for size in sizes:
-        grams = (values.select("col", "name", F.explode(_grams(F.col("v"), size)).alias("gram")).distinct())
-        freq = grams.groupBy("col", "gram").agg(F.count(F.lit(1)).alias("hits"))
-        probes = (q.filter(F.col("g") == size)
-                  .select("seq", "col", "pattern", F.explode(_grams(F.col("lit"), size)).alias("gram"))
-                  .join(freq, ["col", "gram"], "left")
-                  .groupBy("seq", "col", "pattern")
-                  .agg(F.min_by("gram", F.coalesce("hits", F.lit(0))).alias("gram")))
-        results.append(verify(probes.join(grams, ["col", "gram"]).select("seq", "col", "pattern", "name")))
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
-    return out
+    matches = F.like(F.col("v"), F.concat(F.lit("%"), F.col("pattern"), F.lit("%")))
+
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(WILDCARD_PARTS - 1))).alias("part")
+    wild = q.filter(F.col("g") == 0).select("seq", "col", "pattern", every_part)
+    dealt = values.withColumn("part", F.pmod(F.xxhash64("name"), F.lit(WILDCARD_PARTS)).cast("int"))
+    results = dealt.join(wild, ["col", "part"]).filter(matches).select("seq", "name")
+
+    literal = q.filter(F.col("g") > 0)
+    sizes = [row["g"] for row in literal.select("g").distinct().collect()]  # at most three
+    if not sizes:
+        return results
+    grams = values.select("col", "name", F.explode(F.array_distinct(
+        F.concat(*[_grams(F.col("v"), F.lit(size)) for size in sizes]))).alias("gram")).distinct()
+    freq = grams.groupBy("col", "gram").agg(F.count(F.lit(1)).alias("hits"))
+    probes = (literal.select("seq", "col", "pattern", F.explode(_grams(F.col("lit"), F.col("g"))).alias("gram"))
+              .join(freq, ["col", "gram"], "left")
+              .groupBy("seq", "col", "pattern")
+              .agg(F.min_by("gram", F.coalesce("hits", F.lit(0))).alias("gram")))
+    candidates = probes.join(grams, ["col", "gram"]).select("seq", "col", "pattern", "name")
+    return results.unionByName(candidates.join(values, ["col", "name"]).filter(matches).select("seq", "name"))
 
 
 BUSINESS_SEARCH_BATCH_SQL = """

@@ -163,8 +163,8 @@ def requests(call_log: DataFrame, proc_name: str) -> DataFrame:
     """Typed requests of one procedure, one row per distinct seq.
 
     Columns: seq, called_at, n_args, shape_ok (the argument count matches),
-    each argument by name (text as typed), and ``<name>_value`` and
-    ``<name>_ok`` for typed arguments.  A call with the wrong number of
+    each argument by name (text as typed; of a password only its SHA-1
+    digest), and ``<name>_value`` and ``<name>_ok`` for typed arguments.  A call with the wrong number of
     arguments gets NULL arguments and ``shape_ok`` false.
     """
     spec = PROCEDURES[proc_name]
@@ -174,7 +174,7 @@ def requests(call_log: DataFrame, proc_name: str) -> DataFrame:
             shape_ok.alias("shape_ok")]
     for i, (name, kind) in enumerate(spec):
         raw = F.when(shape_ok, F.get(F.col("args"), i))
-        cols.append(raw.alias(name))
+        cols.append((C.sha1_hex(raw) if name in SECRET_ARGUMENTS else raw).alias(name))
         value, ok = _parsed(kind, raw)
         if value is not None:
             cols.append(value.alias(f"{name}_value"))

@@ -9,7 +9,7 @@ and a table must not be overwritten while it is being read).
 from __future__ import annotations
 
 import dataclasses
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -96,10 +96,23 @@ class Snapshot:
     app_user: DataFrame
     usage_log: DataFrame
     usage_log_entry: DataFrame
+    # Tables that only gained rows since they were read: (stored table, new rows).
+    added: dict[str, tuple[DataFrame, DataFrame]] = field(default_factory=dict)
 
     def replace(self, **tables: DataFrame) -> "Snapshot":
         """The next snapshot; replaced tables are put back into their declared column order and types."""
-        return dataclasses.replace(self, **{name: conform(df, name) for name, df in tables.items()})
+        added = {name: rows for name, rows in self.added.items() if name not in tables}
+        return dataclasses.replace(self, added=added, **{name: conform(df, name) for name, df in tables.items()})
+
+    def append(self, **rows: DataFrame) -> "Snapshot":
+        """The next snapshot with more rows; ``write_snapshot`` then stores these rows alone."""
+        tables, added = {}, dict(self.added)
+        for name, new in rows.items():
+            stored, earlier = added.get(name, (getattr(self, name), None))
+            new = conform(new, name)
+            new = earlier.unionByName(new) if earlier is not None else new
+            tables[name], added[name] = stored.unionByName(new), (stored, new)
+        return dataclasses.replace(self, added=added, **tables)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
@@ -121,13 +134,20 @@ def write_table(df: DataFrame, path: str) -> None:
 def write_snapshot(snapshot: Snapshot, path: str, only: tuple[str, ...] | None = None) -> Snapshot:
     """Write the tables (all, or those in ``only``) to ``<path>/<table>.parquet``.
 
-    Returns a snapshot whose written tables are read back from the files, so
-    that later work starts from the stored data rather than the lineage.
+    A table that only gained rows is not copied: its new rows go to
+    ``<path>/<table>.added.parquet``.  Returns a snapshot that reads the written
+    rows back from the files (with the stored table before them, where rows were
+    added), so that later work starts from stored data rather than the lineage.
     """
     spark = snapshot.business.sparkSession
     written = {}
     for name in (only or TABLE_NAMES):
-        target = f"{path}/{name}.parquet"
-        write_table(getattr(snapshot, name), target)
-        written[name] = read_table(spark, path, name)
+        if name in snapshot.added:
+            stored, new = snapshot.added[name]
+            target = f"{path}/{name}.added.parquet"
+            write_table(new, target)
+            written[name] = stored.unionByName(conform(spark.read.parquet(target), name))
+        else:
+            write_table(getattr(snapshot, name), f"{path}/{name}.parquet")
+            written[name] = read_table(spark, path, name)
     return snapshot.replace(**written)

@@ -1,15 +1,16 @@
 """Results that must not depend on the size of numbers, the length of chains or earlier runs."""
 
 import glob
+import hashlib
 import os
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 
 from carechain import jobs
-from carechain.operators import cascades, ledger, loads, reports, updates
+from carechain.operators import cascades, graphs, ledger, loads, reports, updates
 from carechain.sources.call_log import parse_call_log, requests
-from carechain.sources.tables import CALL_LOG_SCHEMA
+from carechain.sources.tables import CALL_LOG_SCHEMA, write_snapshot
 
 from .helpers import make_snapshot
 
@@ -92,3 +93,41 @@ def test_refresh_replaces_the_same_tables(spark, small_dir, tmp_path):
     stored = spark.read.parquet(f"{target}/get_user_types_result").collect()
     assert sorted(stored) == sorted(jobs.get_user_types(spark, small_dir).collect())
     assert counts["get_user_types"] == len(stored)
+
+
+def test_postings_add_files_instead_of_copying_the_table(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "next")
+    after, out = jobs.apply_calls(spark, small_dir, "add_transaction_item", ledger.add_transaction_item,
+                                  ("business", "stock", "purchase_item"), folder)
+    assert sorted(os.listdir(folder)) == ["business.parquet", "outcomes.parquet", "purchase_item.added.parquet", "stock.parquet"]
+    posted = out.filter("applied").count()
+    assert posted == spark.read.parquet(f"{folder}/purchase_item.added.parquet").count() > 0
+    before = spark.read.parquet(f"{small_dir}/purchase_item.parquet").count()
+    assert after.purchase_item.count() == before + posted
+
+
+def test_rows_appended_twice_are_stored_together(spark, tmp_path):
+    s = make_snapshot(spark, product=[("P1", "a", "b")])
+    more = [spark.createDataFrame([(name, "a", "b")], s.product.schema) for name in ("P2", "P3")]
+    twice = s.append(product=more[0]).append(product=more[1])
+    stored = write_snapshot(twice, str(tmp_path / "a"), only=("product",))
+    assert sorted(r["id"] for r in stored.product.collect()) == ["P1", "P2", "P3"]
+    # A table that also changes otherwise is written whole.
+    changed = twice.replace(product=twice.product.filter("id != 'P1'"))
+    write_snapshot(changed, str(tmp_path / "b"), only=("product",))
+    assert os.listdir(tmp_path / "b") == ["product.parquet"]
+
+
+def test_requests_hold_no_password(spark):
+    # A made-up password.
+    reqs = requests(_calls(spark, "update_user_password", ("u", "made-up-secret")), "update_user_password")
+    assert reqs.first()["new_password"] == hashlib.sha1(b"made-up-secret").hexdigest()
+
+
+def test_long_supply_chain_is_one_component(spark):
+    # Hospital k buys from makers k and k + 1, so the network is one long path.
+    n = 40
+    heads = [(f"T{k}", f"H{k:02}", None) for k in range(n)]
+    lines = [(f"T{k}", f"M{k + d:02}", "P", 1) for k in range(n) for d in (0, 1)]
+    got = graphs.supply_network_components(make_snapshot(spark, purchase=heads, purchase_item=lines)).collect()
+    assert len(got) == 2 * n + 1 and {r["component"] for r in got} == {"H00"}
