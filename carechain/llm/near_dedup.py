@@ -7,6 +7,9 @@ do.  Within a neighbourhood, documents are linked after comparing their full shi
 
 A first round uses a few orders.  Neighbourhoods that are one component by then are left out of the
 second round, which looks through all the other orders.
+
+Where more documents share a prefix than can be compared at once, or a sweep ends within them, the
+forest alone could miss a link.  These documents go through an exact join as well.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carechain.llm import slots, text
+from carechain.llm import prefix_filter, slots, text
 from carechain.llm.components import components
 from carechain.llm.sources import materialise
 from carechain.session import cut_lineage
@@ -101,10 +104,14 @@ def _cut(keys: np.ndarray, low: int, high: int, depth: int) -> list[tuple[int, i
     return out
 
 
+PLACED = ["place", "doc_id", "component_id"]
+
+
 def neighbourhoods(signed: DataFrame, orders: range) -> DataFrame:
-    """(place, doc_id): the documents to compare, from a sweep over each of the sorted ``orders``.
+    """(place, doc_id, component_id): the documents to compare, from a sweep over each of the sorted ``orders``.
 
     ``signed`` has (doc_id, component_id, signature).  A neighbourhood of one component is left out.
+    Documents whose region was cut, so that not all of it is compared, come once more with a null place.
     """
     width = 2 * DEPTH
     order = F.explode(F.sequence(F.lit(orders.start), F.lit(orders.stop - 1))).alias("order")
@@ -115,17 +122,22 @@ def neighbourhoods(signed: DataFrame, orders: range) -> DataFrame:
         "*", F.spark_partition_id().alias("range_no"))
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, held = 0, None
+        place, held, begun = 0, None, True   # begun: the first region held may have earlier rows elsewhere
 
         def emit(order, keys, ids, parts, done):
             """Neighbourhoods of the rows held; unless ``done``, the last region stays for later."""
-            nonlocal place
+            nonlocal place, begun
             same = (keys[1:, :LEAST_DEPTH] == keys[:-1, :LEAST_DEPTH]).all(axis=1) & (order[1:] == order[:-1])
             edges = [0, *(np.flatnonzero(~same) + 1).tolist(), len(ids)]
             keep = len(ids) if done or len(ids) - edges[-2] > 8 * NEIGHBOURHOOD else edges[-2]
-            places, members = [], []
+            places, members, of, cut = [], [], [], []
             for a, b in zip(edges[:-1], edges[1:]):
-                if b - a < 2 or b > keep:
+                if b > keep:
+                    continue
+                open_ended = (begun and a == 0) or b == len(ids)
+                if open_ended or (b - a > NEIGHBOURHOOD and (parts[a:b] != parts[a]).any()):
+                    cut.append(np.arange(a, b))
+                if b - a < 2:
                     continue
                 pieces = _cut(keys, a, b, LEAST_DEPTH)
                 for low, high in pieces:
@@ -133,8 +145,18 @@ def neighbourhoods(signed: DataFrame, orders: range) -> DataFrame:
                     if high - low > 1 and (parts[low:high] != parts[low]).any():
                         places.append(np.full(high - low, place))
                         members.append(ids[low:high])
+                        of.append(parts[low:high])
                         place += 1
-            return keep, (np.concatenate(places), np.concatenate(members)) if places else None
+            if keep:
+                begun = keep == len(ids)
+            found = []
+            if places:
+                found.append(pa.RecordBatch.from_arrays([pa.array(np.concatenate(places) + base), pa.array(np.concatenate(members)),
+                                                         pa.array(np.concatenate(of))], names=PLACED))
+            if cut:
+                rows = np.concatenate(cut)
+                found.append(pa.RecordBatch.from_arrays([pa.nulls(len(rows), pa.int64()), pa.array(ids[rows]), pa.array(parts[rows])], names=PLACED))
+            return keep, found
 
         base = 0
         for batch in batches:
@@ -146,30 +168,30 @@ def neighbourhoods(signed: DataFrame, orders: range) -> DataFrame:
             held = rows if held is None else [np.concatenate(x) for x in zip(held, rows)]
             keep, found = emit(*held, done=False)
             held = [x[keep:] for x in held]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(found[0] + base), pa.array(found[1])], names=["place", "doc_id"])
+            yield from found
         if held is not None and len(held[0]):
             _, found = emit(*held, done=True)
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(found[0] + base), pa.array(found[1])], names=["place", "doc_id"])
+            yield from found
 
-    return ranged.mapInArrow(sweep, "place long, doc_id long")
+    return ranged.mapInArrow(sweep, "place long, doc_id long, component_id long")
 
 
-def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], group: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links (a, b) that connect all documents whose sets are similar enough, at most one per document.
 
+    ``group`` has the component that each document is known to be in.
+
     A document is compared with the others at once: its intersection sizes are sums over a mask.
     Comparisons within a component already found are skipped, as they cannot connect anything new.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     _, terms = np.unique(np.concatenate(sets), return_inverse=True)
-    group = np.arange(len(ids))
+    group = group.copy()
     mask = np.zeros(terms.max() + 1, dtype=np.int64)
     links = []
     for i in range(len(ids) - 1):
-        if (group == group[i]).all():
+        if (group[i:] == group[i]).all():
             break
         own = terms[starts[i]:starts[i] + sizes[i]]
         rest = starts[i + 1]
@@ -183,20 +205,26 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
     return links
 
 
-def _links(places: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
-    """Compare the full shingle sets within each neighbourhood: (src, dst) per link."""
-    places = cut_lineage(places)
-    wanted = places.select("doc_id").distinct()
+def _sets(wanted: DataFrame, shingled: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the ``wanted`` documents and a few others."""
     buckets = slots.bucket_count(wanted.count())
     members = slots.with_membership(shingled.select("doc_id", "shingles"), F.col("doc_id"),
                                     slots.build_filter(wanted, F.col("doc_id"), buckets), buckets, "wanted")
-    sets = members.filter("wanted").select("doc_id", "shingles")
+    return members.filter("wanted").select("doc_id", "shingles")
+
+
+def _links(places: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
+    """Compare the full shingle sets within each of the stored ``places``: (src, dst) per link."""
+    places = places.filter("place IS NOT NULL")
+    sets = _sets(places.select("doc_id").distinct(), shingled)
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
-        order = np.argsort(ids, kind="stable")
+        ids, group = table.column("doc_id").to_numpy(), table.column("component_id").to_numpy()
+        # The largest component comes last: once only its documents are left, nothing new can be found.
+        _, place, size = np.unique(group, return_inverse=True, return_counts=True)
+        order = np.lexsort((ids, place, size[place]))
         packed = table.column("shingles").to_pylist()
-        links = link_sets(ids[order], [np.frombuffer(packed[i], np.uint32) for i in order], percent)
+        links = link_sets(ids[order], [np.frombuffer(packed[i], np.uint32) for i in order], group[order], percent)
         return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
 
     return places.join(sets, "doc_id").groupBy("place").applyInArrow(compare, "src long, dst long")
@@ -217,12 +245,21 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     classes = cut_lineage(shingled.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     alone = classes.select("doc_id", F.col("doc_id").alias("component_id"), "signature")
-    first = cut_lineage(_links(neighbourhoods(alone, range(FIRST_ORDERS)), shingled, percent))
-    found = components(first)
-    labelled = classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), "signature")
-    second = _links(neighbourhoods(labelled, range(FIRST_ORDERS, ORDERS)), shingled, percent)
-    found = components(first.unionByName(second))
+
+    def labelled(links: DataFrame) -> DataFrame:
+        return classes.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), "signature")
+
+    first_places = cut_lineage(neighbourhoods(alone, range(FIRST_ORDERS)))
+    links = cut_lineage(_links(first_places, shingled, percent))
+    places = cut_lineage(neighbourhoods(labelled(links), range(FIRST_ORDERS, ORDERS)))
+    links = cut_lineage(links.unionByName(_links(places, shingled, percent)))
+    cut = cut_lineage(first_places.unionByName(places).filter("place IS NULL").select("doc_id").distinct())
+    if not cut.isEmpty():
+        crowded = labelled(links).join(cut, "doc_id").select("doc_id", "component_id").join(_sets(cut, shingled), "doc_id")
+        exact = cut_lineage(prefix_filter.meeting_places(crowded, percent, NEIGHBOURHOOD))
+        links = links.unionByName(_links(exact, shingled, percent))
+    found = components(links)
 
     class_component = classes.select("set_key", "doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "set_key", F.coalesce("component_id", "doc_id").alias("component_id"), part)

@@ -75,6 +75,43 @@ def test_near_copies_among_repeated_ids(spark):
     assert len(kept) == 3 and rows[2][1] in texts and None in texts
 
 
+def _family(template, own, n, partners, changed, random):
+    """Made-up texts that share a long passage; the first ``partners`` have a near copy that no other text resembles."""
+    word = lambda: "".join(random.choice(list("abcdeinrst"), 9))
+    passage = [word() for _ in range(template)]
+    texts = []
+    for k in range(n):
+        tail = [word() for _ in range(own)]
+        texts.append(" ".join(passage + tail))
+        if k < partners:
+            texts.append(" ".join(passage + tail[:-changed] + [word() for _ in range(changed)]))
+    return texts
+
+
+@pytest.mark.parametrize("template, own, n, partners, changed", [(60, 30, 2400, 600, 9), (88, 12, 4000, 2000, 10)])
+def test_sparse_links_in_a_large_family(spark, template, own, n, partners, changed):
+    texts = _family(template, own, n, partners, changed, np.random.default_rng(11))
+    sets, index = [], {}
+    for t in texts:
+        words = t.split()
+        sets.append(np.array([index.setdefault(tuple(words[i:i + 4]), len(index)) for i in range(len(words) - 3)]))
+    held = np.zeros((len(index), 1), dtype=bool)
+    group = np.arange(len(sets))
+    rows, terms = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+    sizes = np.bincount(rows)
+    for i, own_set in enumerate(sets):
+        held[own_set] = True
+        common = np.bincount(rows, held[terms, 0], len(sets))
+        held[own_set] = False
+        for j in np.flatnonzero(100 * common >= 80 * (sizes + sizes[i] - common)):
+            low, high = sorted((group[i], group[j]))
+            group[group == high] = low
+    assert len(sets) - len(set(group)) == partners
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(table, words=4).collect()}
+    assert got == dict(enumerate(group.tolist()))
+
+
 def test_mix(docs):
     got = mixing.mix(docs, block_words=16).collect()
     sizes = {k: len(re.findall(WORD, t)) for k, t in _texts(docs).items()}
