@@ -87,13 +87,16 @@ def discover(seeds: DataFrame, others: DataFrame, rounds: int = ROUNDS, least: f
 
     ``seeds`` and ``others`` have (doc_id, kind, value, start, end, left); the kind of ``others`` is ignored.
     A value's score for a kind is 1 for seeds and starts at 0 for others.  Each round sets a pattern's
-    score to the mean of its values, and a new value's to the mean of its patterns.
+    score to the mean of its values, and a new value's to the mean over all its occurrences, each as good
+    as its best pattern; one without a confident pattern counts as 0.
     """
     seen = seeds.select("value", "left", F.col("kind").alias("seed")).unionByName(
         others.select("value", "left", F.lit(None).cast("string").alias("seed")))
-    graph = cut_lineage(seen.select("value", "seed", F.explode(_lexical(F.col("left"), F.col("value"))).alias("pattern"))
-                        .groupBy("value", "seed", "pattern").agg(F.count(F.lit(1)).alias("n")))
+    graph = cut_lineage(seen.select("value", "seed", _lexical(F.col("left"), F.col("value")).alias("patterns"))
+                        .groupBy("value", "seed", "patterns").agg(F.count(F.lit(1)).alias("n"))
+                        .select("value", "seed", "n", F.xxhash64("patterns").alias("context"), F.explode("patterns").alias("pattern")))
     totals = graph.groupBy("pattern").agg(F.sum("n").alias("total"))
+    occurrences = others.groupBy("value").agg(F.count(F.lit(1)).alias("seen"))
     # Only patterns that some seed has can reach a score.
     scores = graph.filter("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
     reached = None
@@ -106,7 +109,9 @@ def discover(seeds: DataFrame, others: DataFrame, rounds: int = ROUNDS, least: f
                  .filter(F.col("rating") > 0.1))
         spread = F.xxhash64("pattern").alias("part")
         reached = cut_lineage(graph.filter("seed is null").select("*", spread).join(rated.select("*", spread), ["part", "pattern"])
-                              .groupBy("value", "kind").agg((F.sum(F.col("n") * F.col("rating")) / F.sum("n")).alias("score")))
+                              .groupBy("value", "kind", "context", "n").agg(F.max("rating").alias("rating"))
+                              .groupBy("value", "kind").agg(F.sum(F.col("n") * F.col("rating")).alias("held"))
+                              .join(occurrences, "value").select("value", "kind", (F.col("held") / F.col("seen")).alias("score")))
     best = reached.filter(F.col("score") >= least).groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
     part = F.xxhash64("value").alias("part")
     return others.select("doc_id", "value", "start", "end", part).join(best.select("*", part), ["part", "value"]).select(

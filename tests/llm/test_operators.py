@@ -189,6 +189,15 @@ def test_personal_data(spark):
     assert places(got[100]["base"]) == [] and places(got[100]["spans"]) == [("phone", 18, 26)]
 
 
+def test_common_number_is_no_personal_data(spark):
+    # Made-up texts: 2024 stands once where phone numbers stand, and often elsewhere.
+    rows = [(k, f"please call me at +1 (555) 555-{1000 + k} today") for k in range(60)]
+    rows += [(100, "please call me at 2024 today")]
+    rows += [(200 + k, f"the {a}{b} {b}{a} 2024 report") for k, (a, b) in enumerate(itertools.product("abcdefghijklmno", repeat=2))]
+    got = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id >= 100").collect()
+    assert len(got) == 226 and all(r["spans"] == [] for r in got)
+
+
 def test_top_k_is_exact(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(0, 0.3, (1500, 8)).round(2)   # rounding makes ties
