@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carechain.llm import bpe, chat, exact_dedup, language, mixing, near_dedup, pii, topk, toxicity, url_rules
+from carechain.llm import bpe, chat, exact_dedup, language, licenses, mixing, near_dedup, pii, topk, toxicity, url_rules
 from carechain.llm.sampling import remainder
 from carechain.llm.sources import read_table
 
@@ -91,3 +91,17 @@ def document_tokens(spark: SparkSession, path: str, tokenizer_folder: str | None
 def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The ten best matches of every hundredth vector."""
     return topk.top_k(read_table(spark, path, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_licenses(spark: SparkSession, path: str) -> DataFrame:
+    """Licences that every document states, and how strictly they bind."""
+    found = licenses.find_licenses(read_table(spark, path, "documents"))
+    base = F.filter("notices", lambda n: n["base"])
+
+    def labels(notices: str | Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    places = F.transform("base", lambda n: n["word"])
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels("base").alias("base_labels"), labels("notices").alias("labels"), F.col("strictness").alias("score"))
