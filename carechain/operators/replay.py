@@ -428,6 +428,8 @@ def _account_fold(batches):
                 ok, new = q >= n and (held is not None or op == "sell"), q - n
                 if op == "circle":
                     ok, new = ok and has_site, max(0, new) + n
+            elif op == "vanish":
+                ok, new = True, None
             elif op == "zero":
                 ok, new = has_site and held is None, 0
             else:
@@ -469,11 +471,11 @@ def _with_stretch(legs: DataFrame, calls: DataFrame) -> DataFrame:
     return legs.join(stretches, met, "left").drop("after", "reach")
 
 
-def settle_accounts(legs: DataFrame, openings: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+def settle_accounts(legs: DataFrame, openings: DataFrame, totals: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Follow all budgets and stock until the verdicts settle: the accounts' events, and the sites cleaned up.
 
-    ``legs`` has (seq, leg, site, item, op, amount, segment), ``openings`` (site, item, amount), ``totals`` what the
-    sites that a clean-up may remove hold before its first call (site, segment, value, rows).  Starts from
+    ``legs`` has (seq, leg, site, item, op, amount, segment), ``openings`` (site, item, amount), ``totals`` what
+    sites hold before the first clean-up (site, segment, value, rows), ``sites`` until when each exists (site, until).  Starts from
     "everything applies".  Then only accounts are followed again whose calls other accounts judge differently now.
     """
     key = ["site", "item"]
@@ -491,13 +493,13 @@ def settle_accounts(legs: DataFrame, openings: DataFrame, totals: DataFrame) ->
         sums = events.filter("event = 'total'").select("site", F.col("seq").alias("segment"), "value", "rows").unionByName(totals).groupBy(
             "site", "segment").agg(F.sum("value").alias("value"), F.sum("rows").alias("rows"))
         sums = sums.withColumn("value", F.sum("value").over(by_site)).withColumn("rows", F.sum("rows").over(by_site))
-        now_wiped = _cut(sums.join(totals.select("site").distinct(), "site", "left_semi").filter("value = 0 AND rows > 0").groupBy("site").agg(
+        now_wiped = _cut(sums.join(sites, "site").filter("value = 0 AND rows > 0 AND segment < until").groupBy("site").agg(
             F.min("segment").alias("wiped")))
         moved = now_wiped.join(wiped.withColumnRenamed("wiped", "was"), "site", "full").filter("NOT wiped <=> was").select("site")
 
-        answers = events.filter("event = 'leg'").select("seq", "leg", "ok")
+        answers = events.filter("event = 'leg'").select("seq", "leg", *key, "ok")
         refusals = answers.filter("NOT ok").groupBy("seq").agg(F.count(F.lit(1)).alias("refusals"))
-        judged = legs.join(answers, ["seq", "leg"]).join(refusals, "seq", "left").withColumn(
+        judged = legs.join(answers, ["seq", "leg", *key]).join(refusals, "seq", "left").withColumn(
             "now", F.coalesce("refusals", F.lit(0)) == (~F.col("ok")).cast("int"))
         judged = _cut(judged.join(moved.withColumn("moved", F.lit(True)), "site", "left").withColumn(
             "again", (F.col("now") != F.col("others")) | F.coalesce("moved", F.lit(False))))
@@ -603,17 +605,22 @@ def replay(s: Snapshot, log: DataFrame) -> Replay:
             .unionByName(buys.select("seq", F.explode(F.array(leg(0, "buyer", "pay", None, "cost"), leg(1, "business_key", "sell"), leg(2, "buyer", "receive"))).alias("l")))
             .unionByName(uses.select("seq", leg(0, "works_at", "use").alias("l")))
             .select("seq", "l.*").filter("site IS NOT NULL AND item IS NOT NULL"))
-    legs = _cut(_with_stretch(legs, calls))
     stock = s.stock.select(_key(F.lit(None), F.col("inventory_business")).alias("site"), _key(F.lit(None), F.col("product_id")).alias("item"), "quantity")
     budgets = businesses.filter("alive AND business_type = 'Hospital' AND budget IS NOT NULL")
     openings = stock.select("site", "item", F.col("quantity").cast("string").alias("amount")).unionByName(
         budgets.select(F.col("key").alias("site"), F.lit("").alias("item"), F.col("budget").cast("string").alias("amount")))
     first_clean = calls.filter((proc == "delete_zero_inventory") & F.col("args").isNotNull()).agg(F.min("seq")).first()[0]
-    sites = businesses.filter("site").select(F.col("key").alias("site")).distinct()
+    if first_clean is not None:
+        # A removed product leaves a site with fewer rows, which a clean-up then sees.
+        removed = products.groupBy(F.col("key").alias("item")).agg(F.max("to_seq").alias("seq")).filter(F.col("seq") < LAST)
+        held = stock.select("site", "item").unionByName(legs.select("site", "item")).distinct()
+        legs = legs.unionByName(held.join(removed, "item").select("seq", F.lit(0).alias("leg"), "site", "item", F.lit("vanish").alias("op"), F.lit("0").alias("amount")))
+    legs = _cut(_with_stretch(legs, calls))
+    sites = businesses.filter("site").groupBy(F.col("key").alias("site")).agg(F.max("to_seq").alias("until"))
     totals = _cut(sites.join(stock, "site", "left").groupBy("site").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("decimal(38,4)").alias("value"), F.count("quantity").alias("rows")).withColumn(
         "segment", F.lit(first_clean).cast("long")).filter("segment IS NOT NULL"))
-    events, wiped = settle_accounts(legs, openings, totals)
+    events, wiped = settle_accounts(legs, openings, totals, sites)
     refused = events.filter("event = 'leg' AND NOT ok").select("seq").distinct()
     posted = _cut(legs.select("seq").distinct().join(refused, "seq", "left_anti"))
     payments = events.filter("event = 'leg' AND item = '' AND value IS NOT NULL").select("seq", F.col("site").alias("hospital"), F.col("value").alias("amount"))
