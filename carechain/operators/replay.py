@@ -543,14 +543,14 @@ def resolve_calls(calls: DataFrame, businesses: DataFrame, products: DataFrame)
     return named.fillna(False, flags)
 
 
-def replay(s: Snapshot, log: DataFrame) -> Replay:
-    """Apply every change call of ``log`` to the snapshot, one after the other in increasing seq.
+def replay(s: Snapshot, calls: DataFrame) -> Replay:
+    """Apply all ``calls``, as ``change_calls`` gives them, to the snapshot, one after the other in increasing seq.
 
     A call applies when it passes the checks of its procedure at that moment; updates and deletions when what they
     name exists.  Calls of unknown procedures, with a wrong number of arguments or an unreadable number, are refused,
-    and so is a call whose result wouldn't fit its column.  Repeated deliveries count once.
+    and so is a call whose result wouldn't fit its column.
     """
-    calls = _cut(change_calls(log))
+    calls = _cut(calls)
     products, product_verdicts = product_periods(s.product, calls)
     businesses, business_verdicts = business_periods(s, calls)
     removals = _cut(businesses.filter(F.col("alive") & (F.col("to_seq") < LAST)).groupBy("name").agg(
@@ -754,3 +754,22 @@ def _next_users(users: DataFrame, admins: DataFrame, losses: DataFrame, password
         F.when(~no_doctor, F.col("row.doctor_hospital")).alias("doctor_hospital"),
         F.when(~no_doctor & F.coalesce(F.col("lost") < F.col("since"), F.lit(True)), F.col("manager")).alias("doctor_manager"),
         F.when(~no_admin, F.when(F.col("office").isNotNull(), F.col("office.business")).otherwise(F.col("row.admin_business"))).alias("admin_business"))
+
+
+def price_history(s: Snapshot, calls: DataFrame) -> DataFrame:
+    """Validity periods of every listing's price through the calls that can change the catalog.
+
+    Returns (manufacturer, product_id, price, from_seq, from_time, to_seq, to_time); null bounds mean that the price held
+    at the start, or still holds.  A listing that ends and comes back, or whose product id changes, starts a new period.
+    """
+    relevant = _cut(calls.filter(F.col("proc_name").isin(
+        "add_business", "delete_business", "add_product", "delete_product", "rename_product_id", "add_catalog_item", "delete_catalog_item", "batch_update_catalog_item")))
+    products, _ = product_periods(s.product, relevant)
+    businesses, _ = business_periods(s, relevant)
+    periods = listing_periods(follow_prices(s, businesses, resolve_calls(relevant, businesses, products)), products)
+    times = relevant.select("seq", "called_at")
+    rows = periods.select(_own_name("maker").alias("manufacturer"), F.col("name").alias("product_id"), "price",
+                          F.when(F.col("from_seq") > FIRST, F.col("from_seq")).alias("from_seq"), F.when(F.col("to_seq") < LAST, F.col("to_seq")).alias("to_seq"))
+    return (rows.join(times.select(F.col("seq").alias("from_seq"), F.col("called_at").alias("from_time")), "from_seq", "left")
+            .join(times.select(F.col("seq").alias("to_seq"), F.col("called_at").alias("to_time")), "to_seq", "left")
+            .select("manufacturer", "product_id", "price", "from_seq", "from_time", "to_seq", "to_time"))

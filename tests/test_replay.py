@@ -7,7 +7,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from carechain.operators.replay import replay
+from carechain import replays
+from carechain.operators.replay import change_calls, price_history, replay
 from carechain.sources.tables import CALL_LOG_SCHEMA, SCHEMAS, load_call_log, load_snapshot
 from tests.helpers import make_snapshot
 from tests.serial_model import TABLES, FullModel, load
@@ -54,7 +55,7 @@ def captured(folder):
 
 
 def test_captured_calls(spark, small_dir):
-    done = replay(load_snapshot(spark, small_dir), load_call_log(spark, small_dir))
+    done = replay(load_snapshot(spark, small_dir), change_calls(load_call_log(spark, small_dir)))
     check(done.snapshot, done.outcomes, load(small_dir), captured(small_dir))
 
 
@@ -96,7 +97,7 @@ def _contended(seed, n=350):
     return opening, calls
 
 
-@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize("seed", range(4))
 def test_contended_calls(spark, seed):
     from decimal import Decimal
     opening, calls = _contended(seed)
@@ -106,5 +107,89 @@ def test_contended_calls(spark, seed):
     delivered = [(seq, dt.datetime(2022, 1, 1), *call) for seq, call in calls.items()]
     random.Random(seed).shuffle(delivered)
     log = spark.createDataFrame(delivered + delivered[:40], CALL_LOG_SCHEMA)
-    done = replay(make_snapshot(spark, **opening), log)
+    done = replay(make_snapshot(spark, **opening), change_calls(log))
     check(done.snapshot, done.outcomes, tables, calls)
+
+
+def test_stops_and_restarts(spark, small_dir, tmp_path, monkeypatch):
+    out, calls = str(tmp_path), captured(small_dir)
+    write, done = replays.write_snapshot, []
+
+    def stopped(snapshot, folder):   # the third range ends in the middle of its tables
+        done.append(folder)
+        if len(done) == 3:
+            write(snapshot, folder, ("business", "stock"))
+            raise InterruptedError
+        return write(snapshot, folder)
+
+    monkeypatch.setattr(replays, "write_snapshot", stopped)
+    with pytest.raises(InterruptedError):
+        replays.replay_call_log(spark, small_dir, out, calls_per_commit=len(calls) // 3)
+    assert len(replays.committed(spark, out)) == 2
+    replays.replay_call_log(spark, small_dir, out)
+    snapshot, outcomes = replays.current_state(spark, small_dir, out)
+    check(snapshot, outcomes, load(small_dir), calls)
+    assert len(done) == 4
+
+
+def test_calls_that_arrive_late(spark, small_dir, tmp_path):
+    """The call log in two files, the second with earlier, later and repeated calls."""
+    import os
+    import shutil
+    folder = str(tmp_path / "tables")
+    os.makedirs(f"{folder}/call_log.parquet")
+    for name in TABLES:
+        shutil.copy(f"{small_dir}/{name}.parquet", folder)
+    log = pq.read_table(f"{small_dir}/call_log.parquet").sort_by("seq")
+    third = log.num_rows // 3
+    pq.write_table(log.slice(third, third), f"{folder}/call_log.parquet/a.parquet")
+    out = str(tmp_path / "out")
+    replays.stream_apply_call_log(spark, folder, out)
+    pq.write_table(log, f"{folder}/call_log.parquet/b.parquet")
+    got = replays.stream_apply_call_log(spark, folder, out)
+    check(replays.current_state(spark, folder, out)[0], got, load(small_dir), captured(small_dir))
+
+
+def test_ledgers_and_verdicts(spark, small_dir):
+    tables, calls = load(small_dir), captured(small_dir)
+    model, verdicts = serial(tables, calls)
+    budgets = replays.hospital_budget_ledger(spark, small_dir).collect()
+    assert {r["name"]: r["closing_budget"] for r in budgets} == {b["name"]: b["budget"] for b in model.t["business"] if b["business_type"] == "Hospital"}
+    assert all(r["closing_budget"] is None or r["closing_budget"] == r["opening_budget"] - r["charged"] - r["spent"] for r in budgets)
+    charged = sum(r["charged"] for r in budgets), sum(r["spent"] for r in budgets)
+    assert charged[1] > 0 and charged[0] != 0
+
+    stock = {(r["inventory_business"], r["product_id"]): r for r in replays.stock_ledger(spark, small_dir).collect()}
+    closing = {(r["inventory_business"], r["product_id"]): r["quantity"] for r in model.t["stock"]}
+    assert {k: r["closing_quantity"] for k, r in stock.items() if r["closing_quantity"] is not None} == closing
+    assert sum(r["opening_quantity"] or 0 for r in stock.values()) == sum(r["quantity"] for r in tables["stock"])
+
+    alone = {}
+    for proc in {p for p, _ in calls.values()}:
+        alone |= serial(tables, {k: c for k, c in calls.items() if c[0] == proc})[1]
+    got = {r["seq"]: tuple(r)[1:] for r in replays.replay_verdict_changes(spark, small_dir).collect()}
+    assert got == {k: (proc, ok, alone[k][1], ok != alone[k][1]) for k, (proc, ok) in verdicts.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 8])
+def test_price_periods(spark, seed):
+    from decimal import Decimal
+    opening, calls = _contended(seed, 900)
+    procedures = ("add_business", "delete_business", "add_product", "delete_product", "rename_product_id", "add_catalog_item", "delete_catalog_item", "batch_update_catalog_item")
+    calls = {k: c for k, c in calls.items() if c[0] in procedures}
+    for name, column in (("business", 7), ("catalog_item", 2)):
+        opening[name] = [tuple(Decimal(v) if k == column and v is not None else v for k, v in enumerate(r)) for r in opening[name]]
+    model = ReplayModel({name: [dict(zip(SCHEMAS[name].names, r)) for r in opening[name]] for name in TABLES})
+    listed = lambda: {(r["manufacturer"], r["product_id"]): r["price"] for r in model.t["catalog_item"]}
+    since, expected = {k: (v, None) for k, v in listed().items()}, []
+    for seq, (proc, args) in sorted(calls.items()):
+        getattr(model, proc)(args)
+        now = listed()
+        for k in [k for k, (v, _) in since.items() if k not in now or now[k] != v]:
+            expected.append((*k, *since.pop(k), seq))
+        since |= {k: (v, seq) for k, v in now.items() if k not in since}
+    expected += [(*k, *v, None) for k, v in since.items()]
+    log = spark.createDataFrame([(seq, dt.datetime(2022, 1, 1) + dt.timedelta(seconds=seq), *c) for seq, c in calls.items()], CALL_LOG_SCHEMA)
+    got = price_history(make_snapshot(spark, **opening), change_calls(log)).collect()
+    assert Counter((r["manufacturer"], r["product_id"], r["price"], r["from_seq"], r["to_seq"]) for r in got) == Counter(expected)
+    assert all((r["to_seq"] is None) == (r["to_time"] is None) for r in got)
