@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_admin, is_doctor
-from carechain.operators import audits, cascades, estimates, graphs, ledger, loads, reports, updates
+from carechain.operators import audits, cascades, estimates, graphs, ledger, loads, repair, reports, sourcing, updates
 from carechain.session import cut_lineage, scratch_path, shared_folder
 from carechain.sources import call_log
 from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
@@ -164,6 +164,14 @@ cross_hospital_managers = _audit(audits.cross_hospital_managers)
 buyer_seller_overlap_check = _audit(audits.buyer_seller_overlap_check)
 referential_integrity_audit = _audit(audits.referential_integrity_audit)
 product_co_purchase_pairs = _audit(audits.product_co_purchase_pairs)
+hospital_stock_reconciliation = _audit(sourcing.hospital_stock_reconciliation)
+sourcing_savings = _audit(sourcing.sourcing_savings)
+
+
+def repair_references(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the repaired tables and the quarantine to ``out_dir`` (default: a new folder under the checkpoint root)."""
+    return repair.repair_references(load_snapshot(spark, path), out_dir or scratch_path(spark, "repaired"))[1]
+
 
 manager_chain_closure = _audit(graphs.manager_chain_closure)
 manager_cycles = _audit(graphs.manager_cycles)
