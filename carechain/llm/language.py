@@ -223,6 +223,18 @@ def predict(docs: DataFrame, model: ByteTagger) -> DataFrame:
         rows, "doc_id long, lang_pred string, score double")
 
 
+def least_score(docs: DataFrame, model: ByteTagger, held_out: Column, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> float:
+    """A score that texts in a learned language reach, from a bounded sample of labelled rows the model hasn't seen.
+
+    Half way between the score of a pure guess and the lowest one among the held-out texts that are recognised rightly.
+    """
+    labelled = docs.filter(held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sample = balanced(labelled.select(F.xxhash64("doc_id", "text").alias("doc_id"), "lang", "text"), "lang", documents_per_language)
+    right = predict(sample, model).join(sample.select("doc_id", "lang"), "doc_id").filter("lang_pred = lang")
+    guess = 1 / len(model.labels)
+    return (guess + (right.agg(F.min("score")).first()[0] or guess)) / 2 if len(model.labels) > 1 else 0.0
+
+
 def drop_unknown(docs: DataFrame, model: ByteTagger, least_score: float = 0.0) -> DataFrame:
     """The rows of ``docs`` with a recognised language of at least ``least_score``, with all their columns.
 

@@ -126,10 +126,15 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE_OF_INPUT, repeats
         named.filter("size = 0").withColumn("taken", F.lit(0).cast("long")).select(*columns))
 
 
-def apply_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """``docs`` as the mix wants them: each document as often as it is taken, to the nearest whole copy."""
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    wanted = mixed.filter("taken > 0").groupBy("doc_id").agg(F.max(copies).alias("copies")).filter("copies > 0")
-    renamed = wanted.select(F.col("doc_id").alias("_mixed_id"), F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
-    return docs.join(renamed, F.col("doc_id") == F.col("_mixed_id")).select(
-        *docs.columns, F.explode("_copies").alias("_copy")).drop("_copy")
+def apply_mix(docs: DataFrame, weights=WEIGHTS, share: float = SHARE_OF_INPUT, repeats: int = MAX_REPEATS) -> DataFrame:
+    """``docs`` as the mix wants them: each row as often as it is taken, to the nearest whole copy, with all its columns.
+
+    Rows are told apart by doc_id and text together, so rows without an id take part like any other, and rows that share
+    an id but not their text are taken one by one.  Rows that repeat both are taken equally often.  A text without words
+    is never taken.  An empty table gives no rows; other columns may have any name.
+    """
+    row = F.xxhash64("doc_id", "text")
+    mixed = mix(docs.select(row.alias("doc_id"), "text", "source"), weights, share, repeats)
+    copies = mixed.filter("taken > 0").groupBy(F.col("doc_id").alias("row")).agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+    whole = docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return whole.join(copies.filter("copies > 0"), "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
