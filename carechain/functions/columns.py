@@ -51,6 +51,16 @@ def integer_value(c: str | Column, type_: str = "bigint") -> Column:
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast(type_))
 
 
+def whole_number(c: str | Column) -> Column:
+    """An integer of any length; beyond 20 digits it stands at 10^20, which no quantity reaches either."""
+    t = _trimmed(c)
+    bound = F.when(t.startswith("-"), -1).otherwise(1).cast("decimal(25,0)") * F.lit(10 ** 10).cast("decimal(12,0)") * F.lit(10 ** 10).cast("decimal(12,0)")
+    bound = bound.cast("decimal(25,0)")
+    exact = t.try_cast("decimal(25,0)")
+    inside = exact.between(-F.abs(bound), F.abs(bound))
+    return F.when(t.rlike(INTEGER_TEXT), F.when(F.coalesce(inside, F.lit(False)), exact).otherwise(bound))
+
+
 def decimal_ok(c: str | Column) -> Column:
     t = _trimmed(c)
     return F.coalesce(t.rlike(DECIMAL_TEXT) & t.try_cast(EXACT_DECIMAL).isNotNull(), F.lit(False))
@@ -124,8 +134,8 @@ def like_pattern(value: str | Column) -> Column:
     v = F.regexp_replace(v, r"\\\\", "\u0003")
     v = F.regexp_replace(v, r"\\%", "\u0001")
     v = F.regexp_replace(v, r"\\_", "\u0002")
-    v = F.regexp_replace(v, r"\\(.)", "$1")
-    v = F.regexp_replace(v, r"\\$", "\u0003")
+    v = F.regexp_replace(v, r"(?s)\\(.)", "$1")
+    v = F.regexp_replace(v, r"\\\z", "\u0003")
     v = F.regexp_replace(v, "\u0001", r"\\%")
     v = F.regexp_replace(v, "\u0002", r"\\_")
     v = F.regexp_replace(v, "\u0003", r"\\\\")

@@ -105,7 +105,8 @@ def add_business(s: Snapshot, reqs: DataFrame) -> tuple[Snapshot, DataFrame]:
     hosp = F.col("business_type") == "Hospital"
     maker = F.col("business_type") == "Manufacturer"
     r = _flag(reqs, s.business.select("name"), ["name"], "taken")
-    numbers_ok = F.when(hosp, F.col("max_doctors_ok") & F.col("budget_ok")).when(
+    budget_fits = F.col("budget_value").isNull() | money4(F.col("budget_value")).isNotNull()
+    numbers_ok = F.when(hosp, F.col("max_doctors_ok") & F.col("budget_ok") & budget_fits).when(
         maker, F.col("catalog_capacity_ok")).otherwise(F.lit(False))
     r = r.withColumn("valid", F.col("name").isNotNull() & ~F.col("taken")
                      & F.coalesce(hosp | maker, F.lit(False)) & numbers_ok)

@@ -221,7 +221,7 @@ def _headers(stored: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame
 PRICES = "maker string, item string, event string, seq long, price decimal(18,4), until long"
 
 
-def _price_fold(batches):
+def price_fold(batches):
     """Follow one listing: its periods at one price, the verdicts on it, and the price whenever a purchase asks."""
     out = {c: [] for c in ("maker", "item", "event", "seq", "price", "until")}
     current, listed, price, since = None, False, None, FIRST
@@ -284,7 +284,7 @@ def follow_prices(s: Snapshot, businesses: DataFrame, calls: DataFrame) -> DataF
     ends = businesses.filter(F.col("alive") & (F.col("to_seq") < LAST)).select(
         F.col("key").alias("maker"), F.col("to_seq").alias("seq"), F.lit("end").alias("op"), F.lit(None).cast("string").alias("amount"))
     spread = listings.join(whole.unionByName(ends), "maker").withColumn("kind", F.lit(REQUEST))
-    return _cut(keyed_fold(stored.unionByName(direct).unionByName(spread), ["maker", "item"], _price_fold, PRICES))
+    return _cut(keyed_fold(stored.unionByName(direct).unionByName(spread), ["maker", "item"], price_fold, PRICES))
 
 
 def listing_periods(prices: DataFrame, products: DataFrame) -> DataFrame:

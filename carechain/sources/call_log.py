@@ -186,13 +186,13 @@ def malformed_calls(call_log: DataFrame) -> DataFrame:
     """Calls that are not well formed, with their raw arguments (for quarantine).
 
     In a malformed call any argument may be the password, so those of the procedures that take one
-    are all replaced by their digests.
+    are all replaced by their digests.  The same goes for unknown procedures, as their name may be a misspelt one.
     """
     secret = [name for name, spec in PROCEDURES.items() if any(a in SECRET_ARGUMENTS for a, _ in spec)]
     calls = distinct_calls(call_log)
     return (calls.withColumn("well_formed", _well_formed(F.col("proc_name"), F.col("args")))
             .filter(~F.col("well_formed")).drop("well_formed")
-            .withColumn("args", F.when(F.col("proc_name").isin(secret), F.transform("args", C.sha1_hex)).otherwise(F.col("args"))))
+            .withColumn("args", F.when(F.col("proc_name").isin(secret) | ~F.col("proc_name").isin(list(PROCEDURES)), F.transform("args", C.sha1_hex)).otherwise(F.col("args"))))
 
 
 def typed_calls(call_log: DataFrame) -> DataFrame:
