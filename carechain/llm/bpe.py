@@ -32,8 +32,8 @@ _OTHER = [b for b in range(256) if b not in set(_PRINTABLE)]
 BYTES = {b: chr(b) for b in _PRINTABLE} | {0x100 + k: chr(b) for k, b in enumerate(_OTHER)}
 _SEPARATORS = re.compile("[\x1c-\x1f]")   # str.split() takes these for white space, the tokenizer does not
 FINAL = 0x100    # added to the last byte of a word: the byte joined with the word end
-CACHED_WORDS = 200_000
-KNOWN_PAIRS = 200_000
+CACHED_WORDS = 100_000
+KNOWN_PAIRS = 100_000
 
 
 class Encoder:
