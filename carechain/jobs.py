@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_admin, is_doctor
-from carechain.operators import audits, cascades, estimates, graphs, ledger, loads, repair, reports, sourcing, updates
+from carechain.operators import audits, cascades, estimates, forecasts, graphs, ledger, loads, repair, reports, sourcing, updates
 from carechain.session import cut_lineage, scratch_path, shared_folder
 from carechain.sources import call_log
 from carechain.sources.tables import load_call_log, load_snapshot, write_snapshot
@@ -166,6 +166,7 @@ referential_integrity_audit = _audit(audits.referential_integrity_audit)
 product_co_purchase_pairs = _audit(audits.product_co_purchase_pairs)
 hospital_stock_reconciliation = _audit(sourcing.hospital_stock_reconciliation)
 sourcing_savings = _audit(sourcing.sourcing_savings)
+product_demand_forecast = _audit(forecasts.product_demand_forecast)
 
 
 def repair_references(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
