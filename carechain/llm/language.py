@@ -20,7 +20,7 @@ from carechain.llm.sampling import balanced
 UNKNOWN = "und"
 WINDOW = 32            # bytes read at once; longer words are read in several windows
 DOCUMENTS_PER_LANGUAGE = 400
-EXCERPT = 2000         # characters of a training document that are used
+LEARNT_WORDS = 200_000  # different words of the training documents that are learned from
 CACHED_WORDS = 150_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -95,13 +95,14 @@ class ByteTagger:
         scores = np.exp(scores - scores.max(axis=2, keepdims=True))
         return scores / scores.sum(axis=2, keepdims=True)
 
-    def fit(self, words: list[bytes], labels: np.ndarray, steps: int = 350, batch: int = 384, rate: float = 0.01, seed: int = 11) -> None:
-        """Adam on the cross-entropy of all positions."""
-        random = np.random.default_rng(seed)
+    def fit(self, words: list[bytes], labels: np.ndarray, weights: np.ndarray, steps: int = 350, batch: int = 384, rate: float = 0.01,
+            seed: int = 11) -> None:
+        """Adam on the cross-entropy of all positions; a word is drawn as often as its weight says."""
+        random, shares = np.random.default_rng(seed), np.cumsum(weights)
         values = [self.out, self.bias, *(x for r in self.readers for x in (r.w, r.u, r.b))]
         first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
         for step in range(1, steps + 1):
-            chosen = random.integers(len(words), size=batch)
+            chosen = np.searchsorted(shares, random.integers(shares[-1], size=batch), side="right")
             codes, inside = pack([words[i] for i in chosen])
             states, a, b = self._states(codes, inside, keep=True)
             scores = states @ self.out + self.bias
@@ -165,24 +166,33 @@ class _Pooler:
         return self.sums[np.searchsorted(self.known, keys)][back]
 
 
+def _weighed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Different words of every text (lang, word, weight); the weights of one text add up to about a million."""
+    for batch in batches:
+        for row, data, offsets in text.slices(batch.column(1)):
+            starts, ends, first = windows(data, offsets)
+            for i in range(len(offsets) - 1):
+                a, b = starts[first[i]:first[i + 1]], ends[first[i]:first[i + 1]]
+                _, at, count = np.unique(text.span_hashes(data, a, b), return_index=True, return_counts=True)
+                words = [data[x:y].tobytes().lower() for x, y in zip(a[at], b[at])]
+                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[row + i].as_py()] * len(at), pa.string()), pa.array(words, pa.binary()),
+                                                  pa.array(-(-count * 1_000_000 // max(len(a), 1)), pa.int64())], names=["lang", "word", "weight"])
+
+
 def train(docs: DataFrame, usable: Column, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> ByteTagger:
     """Learn the languages in ``lang`` from the ``usable`` rows of ``docs`` (doc_id, text, lang).
 
-    The sample is bounded: about ``documents_per_language`` excerpts of ``EXCERPT`` characters each.
+    The sample is bounded: about ``documents_per_language`` documents each, read as a whole.  Every document has the same say,
+    however long.  Of more than ``LEARNT_WORDS`` different words, an even choice by hash from all over the texts is learned from.
     """
     labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - EXCERPT, F.lit(1))) + 1
-    rows = balanced(labelled.select("doc_id", "lang", "text"), "lang", documents_per_language).select(
-        "lang", F.substring("text", start.cast("int"), F.lit(EXCERPT)).alias("text")).orderBy("lang", "text").collect()
+    sample = balanced(labelled.select("doc_id", "lang", "text"), "lang", documents_per_language)
+    rows = sample.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_weighed_words, "lang string, word binary, weight long").groupBy(
+        "lang", "word").agg(F.sum("weight").alias("weight")).orderBy(F.xxhash64("word"), "word", "lang").limit(LEARNT_WORDS).collect()
     names = sorted({r["lang"] for r in rows}) or [UNKNOWN]
-    model, words, labels = ByteTagger(names), [], []
-    for r in rows:
-        data = np.frombuffer(r["text"].encode(), np.uint8)
-        starts, ends, _ = windows(data, np.array([0, len(data)]))
-        words += [data[a:b].tobytes() for a, b in zip(starts, ends)]
-        labels += [names.index(r["lang"])] * len(starts)
-    if words and len(names) > 1:
-        model.fit(words, np.array(labels))
+    model = ByteTagger(names)
+    if len(names) > 1:
+        model.fit([bytes(r["word"]) for r in rows], np.array([names.index(r["lang"]) for r in rows]), np.array([r["weight"] for r in rows]))
     return model
 
 

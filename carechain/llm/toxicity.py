@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carechain.llm import text
@@ -22,6 +22,9 @@ BEGINNING = 6           # bytes of a word that are a term of their own
 DOCUMENTS_PER_LABEL = 4000
 LEAST_DOCUMENTS = 4     # terms of fewer training documents are left out
 LEAST_DEVIATION = 3.0   # standard deviations between a term's share of toxic documents and that of all
+PAIRED_TERMS = 500      # most terms kept for what they tell together with others
+LEAST_GROWTH = 5.0      # standard deviations by which such a term's vector outgrows the usual one
+TERM_BYTES = 64 << 20   # terms of one label's training documents that travel to the driver
 
 
 def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,21 +97,34 @@ class FactorizationMachine:
 
 
 def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms that are clearly more or less frequent in toxic texts than chance explains, sorted."""
+    """Terms that tell toxic from clean texts, alone or together with another, sorted.
+
+    Alone: clearly more or less frequent in toxic texts than chance explains.  Together: a short first fit over all frequent
+    terms makes the vectors of such terms grow, however evenly each is spread; those that stand out stay, weighed by how often
+    they occur.  A final fit over these terms alone isn't led astray by the many that mean nothing.
+    """
     if not texts:
         return np.zeros(0, np.int64)
     term, place, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     toxic = np.bincount(place, np.repeat(labels, [len(t) for t in texts]), len(term))
     share = labels.mean()
     deviation = np.abs(toxic - count * share) / np.sqrt(count * max(share * (1 - share), 1e-9))
-    return term[(count >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION)]
+    frequent = count >= LEAST_DOCUMENTS
+    term, count, deviation = term[frequent], count[frequent], deviation[frequent]
+    first = FactorizationMachine(term)
+    first.fit(texts, labels, steps=150)
+    grown = np.linalg.norm(first.table[:-1, 1:], axis=1) * np.sqrt(count)
+    grown -= np.median(grown) if len(grown) else 0
+    usual = 1.4826 * np.median(np.abs(grown)) if len(grown) else 0   # a standard deviation that outliers don't move
+    best = np.argsort(-grown, kind="stable")[:PAIRED_TERMS]
+    return np.union1d(term[deviation >= LEAST_DEVIATION], term[best[grown[best] > LEAST_GROWTH * usual]])
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, documents_per_label: int = DOCUMENTS_PER_LABEL) -> FactorizationMachine:
     """Learn ``toxic`` (0 or 1) of ``labels`` (doc_id, toxic) from the texts of the ``usable`` rows.
 
-    The sample is bounded: about ``documents_per_label`` documents of each label, whole texts.  The
-    bias is then set back from the sample's share of toxic documents to that of all labelled ones.
+    The sample is bounded: about ``documents_per_label`` documents of each label, whole texts, and no further ones once their
+    terms fill ``TERM_BYTES``.  The bias is then set back from the sample's share of toxic documents to that of all labelled ones.
     """
     known = labels.filter(usable & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = balanced(known, "toxic", documents_per_label)
@@ -124,11 +140,15 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, documents_per_labe
 
     # The sample is bounded, so it can be sent to the documents instead of moving texts.
     found = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(sample), "doc_id").select(
-        F.col("toxic").cast("int"), "text").mapInArrow(rows, "toxic int, terms binary").orderBy("toxic", "terms").collect()
+        F.col("toxic").cast("int"), "text").mapInArrow(rows, "toxic int, terms binary")
+    before = Window.partitionBy("toxic").orderBy(F.xxhash64("terms"), "terms").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("sent", F.coalesce(F.sum(F.length("terms")).over(before), F.lit(0))).filter(F.col("sent") < TERM_BYTES).orderBy(
+        "toxic", "terms").collect()
     texts = [np.frombuffer(r["terms"], np.int32).astype(np.int64) for r in found]
     labels_ = np.array([r["toxic"] for r in found], np.float64)
-    model = FactorizationMachine(telling_terms(texts, labels_))
-    if len(set(labels_.tolist())) == 2:
+    both = len(set(labels_.tolist())) == 2
+    model = FactorizationMachine(telling_terms(texts, labels_) if both else np.zeros(0, np.int64))
+    if both:
         model.fit(texts, labels_)
         model.bias += float(np.log(share[1] / share[0]) - np.log(labels_.mean() / (1 - labels_.mean())))
     elif len(labels_):

@@ -230,6 +230,32 @@ def test_language_and_toxicity_learn(spark):
     assert [score[r[0]] for r in rows[300:400]] == [r[3] for r in rows[300:400]] and score[900] == 0
 
 
+def test_toxicity_of_two_words_together(spark):
+    # Made-up words: toxic with both or neither of two words, so that none of them tells anything alone.
+    random = np.random.default_rng(8)
+    rows = []
+    for k in range(1500):
+        first, second = random.integers(2, size=2)
+        words = [f"w{''.join(random.choice(list('abcdefgh'), 3))}" for _ in range(25)] + ["blue"] * first + ["moon"] * second
+        rows.append((k, " ".join(random.permutation(words)), int(first == second)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(table, table.select("doc_id", "toxic"), F.col("doc_id") < 1200)
+    score = {r["doc_id"]: r["predicted"] for r in toxicity.score(table, machine).collect()}
+    assert np.mean([score[k] == toxic for k, _, toxic in rows[1200:]]) > 0.95
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up words: all texts start alike for thousands of letters; only what follows tells the languages apart.
+    random = np.random.default_rng(6)
+    parts = {"xa": ["tho", "ing", "wer", "ath"], "xb": ["eau", "oir", "que", "leu"]}
+    word = lambda lang: "".join(random.choice(parts[lang], 3))
+    own = lambda lang: " ".join(word(lang) for _ in range(300))
+    rows = [(k, "zzz " * 3000 * (k < 100) + own(lang), lang) for k in range(140) for lang in [("xa", "xb")[k % 2]]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language.predict(table, language.train(table, F.col("doc_id") < 100)).collect()}
+    assert [got[k] for k, _, _ in rows[100:]] == [lang for _, _, lang in rows[100:]]
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("false")
     assert exact_dedup.duplicate_groups(none).count() == near_dedup.near_duplicates(none).count() == mixing.mix(none).count() == 0
