@@ -96,28 +96,51 @@ class FactorizationMachine:
                 self.bias -= 5 * rate * float(error.sum())
 
 
-def telling_terms(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Terms that tell toxic from clean texts, alone or together with another, sorted.
+def telling_terms(texts: list[np.ndarray], labels: np.ndarray, together: bool) -> np.ndarray:
+    """Terms that tell toxic from clean texts alone and, if asked for, ``together`` with another, sorted.
 
     Alone: clearly more or less frequent in toxic texts than chance explains.  Together: a short first fit over all frequent
     terms makes the vectors of such terms grow, however evenly each is spread; those that stand out stay, weighed by how often
-    they occur.  A final fit over these terms alone isn't led astray by the many that mean nothing.
+    they occur.
     """
-    if not texts:
-        return np.zeros(0, np.int64)
     term, place, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     toxic = np.bincount(place, np.repeat(labels, [len(t) for t in texts]), len(term))
     share = labels.mean()
     deviation = np.abs(toxic - count * share) / np.sqrt(count * max(share * (1 - share), 1e-9))
     frequent = count >= LEAST_DOCUMENTS
-    term, count, deviation = term[frequent], count[frequent], deviation[frequent]
-    first = FactorizationMachine(term)
+    alone = term[frequent & (deviation >= LEAST_DEVIATION)]
+    if not together or not frequent.any():
+        return alone
+    first = FactorizationMachine(term[frequent])
     first.fit(texts, labels, steps=150)
-    grown = np.linalg.norm(first.table[:-1, 1:], axis=1) * np.sqrt(count)
-    grown -= np.median(grown) if len(grown) else 0
-    usual = 1.4826 * np.median(np.abs(grown)) if len(grown) else 0   # a standard deviation that outliers don't move
+    grown = np.linalg.norm(first.table[:-1, 1:], axis=1) * np.sqrt(count[frequent])
+    grown -= np.median(grown)
+    usual = 1.4826 * np.median(np.abs(grown))   # a standard deviation that outliers don't move
     best = np.argsort(-grown, kind="stable")[:PAIRED_TERMS]
-    return np.union1d(term[deviation >= LEAST_DEVIATION], term[best[grown[best] > LEAST_GROWTH * usual]])
+    return np.union1d(alone, first.known[best[grown[best] > LEAST_GROWTH * usual]])
+
+
+def fitted(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
+    """A machine for texts of both labels; terms that tell only together are used if that predicts unseen texts better.
+
+    Every fifth text is set aside to find out; the machine returned has learned from all.
+    """
+
+    def fit(chosen: np.ndarray, together: bool) -> FactorizationMachine:
+        some = [texts[i] for i in chosen]
+        model = FactorizationMachine(telling_terms(some, labels[chosen], together))
+        model.fit(some, labels[chosen])
+        return model
+
+    every = np.arange(len(texts))
+    aside = every[every % 5 == 4]
+    losses = []
+    for together in (False, True):
+        model = fit(every[every % 5 != 4], together)
+        place = [(p := model.places(texts[i]))[p < len(model.known)] for i in aside]
+        raw = model.raw(np.repeat(np.arange(len(aside)), [len(p) for p in place]), np.concatenate([np.zeros(0, np.int64), *place]), len(aside))[0]
+        losses.append(np.logaddexp(0, np.where(labels[aside] == 1, -raw, raw)).sum())
+    return fit(every, losses[1] < losses[0])
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, documents_per_label: int = DOCUMENTS_PER_LABEL) -> FactorizationMachine:
@@ -146,10 +169,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, documents_per_labe
         "toxic", "terms").collect()
     texts = [np.frombuffer(r["terms"], np.int32).astype(np.int64) for r in found]
     labels_ = np.array([r["toxic"] for r in found], np.float64)
-    both = len(set(labels_.tolist())) == 2
-    model = FactorizationMachine(telling_terms(texts, labels_) if both else np.zeros(0, np.int64))
-    if both:
-        model.fit(texts, labels_)
+    model = FactorizationMachine(np.zeros(0, np.int64))
+    if len(set(labels_.tolist())) == 2:
+        model = fitted(texts, labels_)
         model.bias += float(np.log(share[1] / share[0]) - np.log(labels_.mean() / (1 - labels_.mean())))
     elif len(labels_):
         model.bias = 6.0 if labels_[0] else -6.0
