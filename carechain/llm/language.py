@@ -2,7 +2,7 @@
 
 The network reads the bytes of a word in both directions and labels every position with a language.
 A document's probabilities are the mean over the positions of its letters.  Training runs here in
-numpy, by backpropagation through time on a bounded sample of words.
+numpy, by backpropagation through time on words drawn from the counts of all training documents.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carechain.llm import text
-from carechain.llm.sampling import balanced
 
 UNKNOWN = "und"
 WINDOW = 32            # bytes read at once; longer words are read in several windows
 DOCUMENTS_PER_LANGUAGE = 400
-LEARNT_WORDS = 200_000  # different words of the training documents that are learned from
+TEXT_WEIGHT = 1_000_000_000
+DRAWN_WORDS = 200_000  # training examples, drawn from the words of all training documents
 CACHED_WORDS = 150_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -167,32 +167,42 @@ class _Pooler:
 
 
 def _weighed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different words of every text (lang, word, weight); the weights of one text add up to about a million."""
+    """Different words of many texts by language (lang, word, weight); the weights of one text add up to about ``TEXT_WEIGHT``."""
     for batch in batches:
         for row, data, offsets in text.slices(batch.column(1)):
             starts, ends, first = windows(data, offsets)
-            for i in range(len(offsets) - 1):
-                a, b = starts[first[i]:first[i + 1]], ends[first[i]:first[i + 1]]
-                _, at, count = np.unique(text.span_hashes(data, a, b), return_index=True, return_counts=True)
-                words = [data[x:y].tobytes().lower() for x, y in zip(a[at], b[at])]
-                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[row + i].as_py()] * len(at), pa.string()), pa.array(words, pa.binary()),
-                                                  pa.array(-(-count * 1_000_000 // max(len(a), 1)), pa.int64())], names=["lang", "word", "weight"])
+            langs = batch.column(0).slice(row, len(offsets) - 1).dictionary_encode()
+            counts = np.diff(first)
+            lang = np.repeat(langs.indices.to_numpy(), counts)
+            keys = text.span_hashes(data, starts, ends) + text.mixed(lang.astype(np.uint64))
+            _, at, back = np.unique(keys, return_index=True, return_inverse=True)
+            weights = np.bincount(back, np.repeat(TEXT_WEIGHT // np.maximum(counts, 1) + 1, counts), len(at)).astype(np.int64)
+            words = [data[x:y].tobytes().lower() for x, y in zip(starts[at], ends[at])]
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[at])), pa.array(words, pa.binary()), pa.array(weights)],
+                                             names=["lang", "word", "weight"])
 
 
 def train(docs: DataFrame, usable: Column, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> ByteTagger:
-    """Learn the languages in ``lang`` from the ``usable`` rows of ``docs`` (doc_id, text, lang).
+    """Learn the languages in ``lang`` from all ``usable`` rows of ``docs`` (doc_id, text, lang).
 
-    The sample is bounded: about ``documents_per_language`` documents each, read as a whole.  Every document has the same say,
-    however long.  Of more than ``LEARNT_WORDS`` different words, an even choice by hash from all over the texts is learned from.
+    Every text is read as a whole and counts the same, however long.  Languages have the same say from
+    ``documents_per_language`` documents on.  The words of all texts are counted first; about ``DRAWN_WORDS`` training
+    examples are then drawn from these counts, each word as often as its weight says.
     """
-    labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = balanced(labelled.select("doc_id", "lang", "text"), "lang", documents_per_language)
-    rows = sample.select(F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(_weighed_words, "lang string, word binary, weight long").groupBy(
-        "lang", "word").agg(F.sum("weight").alias("weight")).orderBy(F.xxhash64("word"), "word", "lang").limit(LEARNT_WORDS).collect()
+    labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}   # one row per language
+    share = F.lit(0.0)
+    for lang, count in counts.items():
+        say = min(count, documents_per_language) / sum(min(c, documents_per_language) for c in counts.values())
+        share = F.when(F.col("lang") == F.lit(lang), F.lit(say / count)).otherwise(share)
+    even = F.pmod(F.xxhash64("word", "lang"), F.lit(1 << 30)) / (1 << 30)
+    rows = labelled.mapInArrow(_weighed_words, "lang string, word binary, weight long").groupBy("lang", "word").agg(F.sum("weight").alias("weight")).select(
+        "lang", "word", F.floor(F.col("weight") / TEXT_WEIGHT * share * DRAWN_WORDS + even).alias("copies")).filter("copies > 0").orderBy("word", "lang").collect()
     names = sorted({r["lang"] for r in rows}) or [UNKNOWN]
     model = ByteTagger(names)
     if len(names) > 1:
-        model.fit([bytes(r["word"]) for r in rows], np.array([names.index(r["lang"]) for r in rows]), np.array([r["weight"] for r in rows]))
+        model.fit([bytes(r["word"]) for r in rows], np.array([names.index(r["lang"]) for r in rows]), np.array([r["copies"] for r in rows]))
     return model
 
 
@@ -219,6 +229,11 @@ def predict(docs: DataFrame, model: ByteTagger) -> DataFrame:
     ``score`` is the language's mean probability over all letters of the text.  Repeated rows are
     labelled one by one; other columns are ignored.
     """
+    return _predictions(docs, model, "doc_id", "long")
+
+
+def _predictions(docs: DataFrame, model: ByteTagger, kept: str, kind: str) -> DataFrame:
+    """(``kept``, lang_pred, score) for every row of ``docs``, with the column ``kept`` cast to ``kind``."""
     names = [*model.labels, UNKNOWN]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,23 +241,24 @@ def predict(docs: DataFrame, model: ByteTagger) -> DataFrame:
         for batch in batches:
             for part, best, score in _labelled(batch, 1, 2, pooled):
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([names[i] for i in best], pa.string()), pa.array(np.clip(score, 0, 1))],
-                                                 names=["doc_id", "lang_pred", "score"])
+                                                 names=[kept, "lang_pred", "score"])
 
     letters = F.coalesce(F.rlike("text", F.lit(HAS_LETTERS)), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), letters).mapInArrow(
-        rows, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col(kept).cast(kind), F.col("text").cast("string"), letters).mapInArrow(
+        rows, f"{kept} {kind}, lang_pred string, score double")
 
 
-def least_score(docs: DataFrame, model: ByteTagger, held_out: Column, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> float:
-    """A score that texts in a learned language reach, from a bounded sample of labelled rows the model hasn't seen.
+def least_score(docs: DataFrame, model: ByteTagger, held_out: Column) -> float:
+    """A score that texts in a learned language reach, from all labelled rows the model hasn't seen.
 
     Half way between the score of a pure guess and the lowest one among the held-out texts that are recognised rightly.
     """
+    if len(model.labels) < 2:
+        return 0.0
     labelled = docs.filter(held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = balanced(labelled.select(F.xxhash64("doc_id", "text").alias("doc_id"), "lang", "text"), "lang", documents_per_language)
-    right = predict(sample, model).join(sample.select("doc_id", "lang"), "doc_id").filter("lang_pred = lang")
+    right = _predictions(labelled, model, "lang", "string").filter("lang_pred = lang")
     guess = 1 / len(model.labels)
-    return (guess + (right.agg(F.min("score")).first()[0] or guess)) / 2 if len(model.labels) > 1 else 0.0
+    return (guess + (right.agg(F.min("score")).first()[0] or guess)) / 2
 
 
 def drop_unknown(docs: DataFrame, model: ByteTagger, least_score: float = 0.0) -> DataFrame:

@@ -32,3 +32,33 @@ def test_unknown_languages_go(spark):
     assert 0.5 < least < 1
     kept = {r["doc_id"] for r in language.drop_unknown(docs, model, least).collect()}
     assert kept == set(range(400))
+
+
+def test_every_held_out_text_counts_for_the_least_score(spark):
+    # Made-up words; one text among many mixes both languages and so is recognised with the lowest score.
+    a, b = "thoing wering ", "eauoir queleu "
+    rows = [(k, (a, b)[k % 2] * 20, ("xa", "xb")[k % 2]) for k in range(3000)]
+    unclear = spark.createDataFrame([(0, a * 12 + b * 8, "xa")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs, F.col("doc_id") < 500)
+    clear = language.least_score(docs, model, F.col("doc_id") >= 500)
+    for k in range(5):   # whatever its id
+        one = unclear.withColumn("doc_id", F.lit(10_000 + k).cast("long"))
+        assert language.least_score(docs.unionByName(one), model, F.col("doc_id") >= 500) < clear - 0.1
+
+
+def test_languages_are_learned_from_every_document(spark):
+    # Made-up words: only one document in a thousand has the second word.
+    docs = spark.createDataFrame([(k, "rareword" if k == 777 else "common", "xa") for k in range(1000)] + [(5000, "other", "xb")], "doc_id long, text string, lang string")
+    seen = []
+
+    class Spy(language.ByteTagger):
+        def fit(self, words, labels, weights, **options):
+            seen.extend(words)
+
+    real, language.ByteTagger = language.ByteTagger, Spy
+    try:
+        language.train(docs, F.lit(True))
+    finally:
+        language.ByteTagger = real
+    assert set(seen) == {b"rareword", b"common", b"other"}
