@@ -143,3 +143,13 @@ def test_stratified_sample_counts(spark, medium_dir):
     drawn = Counter(r[1] for r in sample)
     assert drawn == {m: max(1, math.ceil(n / 100)) for m, n in per_maker.items()}
     assert all(Counter(sample)[row] <= stored[row] for row in set(sample))
+
+
+def _one_sketch_at_a_time(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line and "Aggregate(" in line]
+    return sketches and all("SortAggregate(" in line for line in sketches)
+
+
+def test_product_estimates_hold_one_sketch_at_a_time(spark, small_dir):
+    assert _one_sketch_at_a_time(estimates.approx_distinct_products_per_hospital(load_snapshot(spark, small_dir)))
