@@ -153,3 +153,7 @@ def _one_sketch_at_a_time(df):
 
 def test_product_estimates_hold_one_sketch_at_a_time(spark, small_dir):
     assert _one_sketch_at_a_time(estimates.approx_distinct_products_per_hospital(load_snapshot(spark, small_dir)))
+
+
+def test_purchase_estimates_hold_one_sketch_at_a_time(spark, small_dir):
+    assert _one_sketch_at_a_time(estimates.approx_transaction_count_per_hospital(load_snapshot(spark, small_dir)))
