@@ -7,9 +7,10 @@ its lineage nor loses work when an executor goes away.
 * ``manager_chain_closure``: breadth-first expansion, one join per level.
 * ``manager_cycles``: pointer jumping (doubling) on the doctor-to-manager
   function, about log2(n) joins.
-* ``supply_network_components``: minimum-label propagation over the
-  hospital-manufacturer edges, each label then replaced by its own label, so
-  that the distance a label travels grows with every round.
+* ``supply_network_components``: every name joins its smallest neighbour, then
+  minimum-label propagation over the links that are left, each label then
+  replaced by its own label, so that the distance a label travels grows with
+  every round.
 """
 
 from __future__ import annotations
@@ -95,10 +96,14 @@ def supply_network_components(s: Snapshot) -> DataFrame:
     pairs = (s.purchase_item.select("transaction_id", F.col("manufacturer").alias("b"))
              .join(heads, "transaction_id").select("a", "b").distinct())
     pairs = _cut(pairs)
-    edges = _cut(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                 .filter(F.col("a") != F.col("b")).distinct())
-    nodes = pairs.select(F.col("a").alias("name")).unionByName(pairs.select(F.col("b").alias("name"))).distinct()
-    labels = _cut(nodes.withColumn("component", F.col("name")))
+    # Every name first joins its smallest neighbour; links between those neighbours, mostly far fewer, keep groups together.
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = _cut(both.groupBy(F.col("a").alias("name")).agg(F.min("b").alias("b")).select("name", F.least("name", "b").alias("near")))
+    links = _cut(pairs.join(first.select(F.col("name").alias("a"), F.col("near").alias("near_a")), "a")
+                 .join(first.select(F.col("name").alias("b"), F.col("near").alias("near_b")), "b")
+                 .filter("near_a != near_b").select(F.col("near_a").alias("a"), F.col("near_b").alias("b")).distinct())
+    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = _cut(first.select(F.col("near").alias("name")).distinct().withColumn("component", F.col("name")))
     while True:
         offered = (edges.join(labels.select(F.col("name").alias("b"), F.col("component").alias("c")), "b")
                    .groupBy(F.col("a").alias("name")).agg(F.min("c").alias("offer")))
@@ -111,4 +116,4 @@ def supply_network_components(s: Snapshot) -> DataFrame:
         labels = nxt.select("name", "component")
         if changed == 0:
             break
-    return labels
+    return first.join(labels.withColumnRenamed("name", "near"), "near").select("name", "component")

@@ -101,6 +101,20 @@ def test_supply_network_components(spark, medium_dir):
     assert got == want
 
 
+def test_supply_network_stores_its_pairs_once(spark, monkeypatch):
+    """A dense network and a chain: after the pairs themselves only small tables are stored."""
+    stored = []
+    cut = graphs._cut
+    monkeypatch.setattr(graphs, "_cut", lambda df: (out := cut(df), stored.append(out.count()))[0])
+    sales = [(f"h{i:02}", f"m{j:02}") for i in range(12) for j in range(12)]
+    sales += [pair for i in range(9) for pair in ((f"x{i}", f"y{i}"), (f"x{i + 1}", f"y{i}"))] + [("z", "z")]
+    s = make_snapshot(spark, purchase=[(str(k), h, None) for k, (h, _) in enumerate(sales)],
+                      purchase_item=[(str(k), m, "p", 1) for k, (_, m) in enumerate(sales)])
+    got = {r["name"]: r["component"] for r in graphs.supply_network_components(s).collect()}
+    assert got == {name: {"h": "h00", "m": "h00", "x": "x0", "y": "x0", "z": "z"}[name[0]] for pair in sales for name in pair}
+    assert stored[0] == len(sales) and max(stored[1:]) < len(sales) / 2
+
+
 def test_distinct_estimates_within_bound(spark, medium_dir):
     snap = load_snapshot(spark, medium_dir)
     from carechain.plans.facts import priced_lines
