@@ -5,11 +5,16 @@ Reports, audits and estimates must stay set-based: every join is an equi join
 funnels all rows through one partition or through a row-at-a-time Python UDF.
 """
 
+import re
+from decimal import Decimal
+
 import pytest
 
 from carechain.operators import audits, estimates, graphs, reports
 from carechain.sources.tables import load_snapshot
 
+from .helpers import make_snapshot
+
 PURE = {
     "hospital_total_expenditure": reports.hospital_total_expenditure,
     "all_hospital_transactions": reports.all_hospital_transactions,
@@ -77,3 +82,16 @@ def test_top_k_is_a_distributed_ordered_take(spark, small_dir):
     plan = _plan(estimates.approx_top_used_products(load_snapshot(spark, small_dir)))
     assert "TakeOrderedAndProject" in plan
     assert graphs is not None
+
+
+def test_sales_keep_no_table_of_all_purchases(spark):
+    """Purchases are counted by sorting, also where a header is stored twice or a price is missing."""
+    s = make_snapshot(
+        spark, purchase=[("1", "h", None), ("1", "h", None), ("2", "h", None), ("3", None, None)],
+        catalog_item=[("m", "p", Decimal("1.5")), ("m", "q", None)],
+        purchase_item=[("1", "m", "p", 2), ("1", "m", "p", 2), ("2", "m", "q", 1), ("3", "m", "p", 1), ("3", "m", "unlisted", 9), ("4", "m", "p", 9)])
+    pairs = reports.spend_by_hospital_and_manufacturer(s)
+    assert sorted(map(tuple, pairs.collect()), key=str) == [("h", "m", Decimal("12.00"), 9, 2), (None, "m", Decimal("1.50"), 1, 1)]
+    for df in (pairs,):
+        keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
+        assert keys and not [k for k in keys if "transaction_id" in k and "manufacturer" in k]
