@@ -92,6 +92,8 @@ def test_sales_keep_no_table_of_all_purchases(spark):
         purchase_item=[("1", "m", "p", 2), ("1", "m", "p", 2), ("2", "m", "q", 1), ("3", "m", "p", 1), ("3", "m", "unlisted", 9), ("4", "m", "p", 9)])
     pairs = reports.spend_by_hospital_and_manufacturer(s)
     assert sorted(map(tuple, pairs.collect()), key=str) == [("h", "m", Decimal("12.00"), 9, 2), (None, "m", Decimal("1.50"), 1, 1)]
-    for df in (pairs,):
+    makers = reports.revenue_by_manufacturer(s)
+    assert [tuple(r) for r in makers.collect()] == [("m", Decimal("13.50"), 10, 3, 1)]
+    for df in (pairs, makers):
         keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
         assert keys and not [k for k in keys if "transaction_id" in k and "manufacturer" in k]
