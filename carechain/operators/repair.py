@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carechain.functions.columns import is_admin, is_doctor
-from carechain.operators.loads import _flag
+from carechain.session import scratch_path
 from carechain.sources.tables import SCHEMAS, Snapshot, read_table, write_table
 
 # References by table, parents first: child columns and the parent they name.
@@ -43,12 +43,19 @@ def _parents(s: Snapshot, parent: str, columns: tuple[str, ...]) -> DataFrame:
 
 
 def _with_orphans(s: Snapshot, table: str) -> tuple[DataFrame, dict[str, Column]]:
-    """A table with flags for its references, and for each the condition that it points nowhere."""
+    """A table with flags for its references, and for each the condition that it points nowhere.
+
+    Only distinct references are compared with the parents.  Those without one are stored, so that their size is known:
+    while they are few, the rows themselves are never shuffled.
+    """
     rows, orphan = getattr(s, table), {}
     for k, (columns, parent) in enumerate(REFERENCES[table]):
-        rows = _flag(rows, _parents(s, parent, columns), list(columns), f"_found_{k}")
-        given = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-        orphan[f"{','.join(columns)} to {parent}"] = given & ~F.col(f"_found_{k}")
+        given = getattr(s, table).select(*columns).dropna().distinct()
+        folder = scratch_path(rows.sparkSession, "missing-parents")
+        write_table(given.join(_parents(s, parent, columns), list(columns), "left_anti"), folder)
+        missing = rows.sparkSession.read.parquet(folder).withColumn(f"_missing_{k}", F.lit(True))
+        rows = rows.join(missing, list(columns), "left")
+        orphan[f"{','.join(columns)} to {parent}"] = F.col(f"_missing_{k}").isNotNull()
     return rows, orphan
 
 

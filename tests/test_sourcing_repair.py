@@ -59,3 +59,14 @@ def test_odd_snapshot_is_repaired(spark, odd_dir, tmp_path):
     assert referential_integrity_audit(repaired).agg(F.sum("orphan_rows")).first()[0] == 0
     for r in counts.collect():
         assert r["kept_rows"] + r["quarantined_rows"] == getattr(s, r["table_name"]).count()
+
+
+def test_rows_stay_in_place_where_few_lost_their_parent(spark, medium_dir):
+    """With parents too many to broadcast, purchase lines are still judged without a shuffle."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "40000")
+    try:
+        rows, orphan = repair._with_orphans(load_snapshot(spark, medium_dir), "purchase_item")
+        plan = rows.select(*orphan.values())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
