@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from carechain import replays
-from carechain.operators.replay import change_calls, price_history, replay
+from carechain.operators import replay as steps
+from carechain.operators.replay import LAST, change_calls, price_history, replay
 from carechain.sources.tables import CALL_LOG_SCHEMA, SCHEMAS, load_call_log, load_snapshot
 from tests.helpers import make_snapshot
 from tests.serial_model import TABLES, FullModel, load
@@ -111,6 +112,21 @@ def test_contended_calls(spark, seed):
     check(done.snapshot, done.outcomes, tables, calls)
 
 
+def test_each_round_of_the_accounts_is_stored_once(spark, monkeypatch):
+    """A purchase that the budget refuses leaves the stock for the next one, and a clean-up then finds the site empty."""
+    stored = []
+    monkeypatch.setattr(steps, "_cut", lambda df, cut=steps._cut: stored.append(1) or cut(df))
+    buy = lambda seq, cost: [(seq, 0, "/H", "", "pay", cost, 9), (seq, 1, "/M", "/p", "sell", "4", 9), (seq, 2, "/H", "/p", "receive", "4", 9)]
+    legs = spark.createDataFrame(buy(1, "50") + buy(2, "10"), "seq long, leg int, site string, item string, op string, amount string, segment long")
+    openings = spark.createDataFrame([("/H", "", "30", None, None, None), ("/M", "/p", "4", None, None, None), ("/H", None, "0", 0, LAST, 9), ("/M", None, "4", 1, LAST, 9)],
+                                     "site string, item string, amount string, stored long, until long, segment long")
+    events = steps.settle_accounts(legs, openings).collect()
+    assert {(r["seq"], r["ok"] and r["now"]) for r in events if r["event"] == "leg" and r["leg"] == 0} == {(1, False), (2, True)}
+    assert [(r["site"], r["seq"]) for r in events if r["event"] == "wiped"] == [("/M", 9)]
+    assert {(r["site"], r["item"]): r["value"] for r in events if r["event"] == "closing"} == {("/H", ""): 20, ("/H", "/p"): 4, ("/M", "/p"): None}
+    assert len(stored) <= 3
+
+
 def test_stops_and_restarts(spark, small_dir, tmp_path, monkeypatch):
     out, calls = str(tmp_path), captured(small_dir)
     write, done = replays.write_snapshot, []
