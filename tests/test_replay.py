@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import threading
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -209,3 +210,21 @@ def test_price_periods(spark, seed):
     got = price_history(make_snapshot(spark, **opening), change_calls(log)).collect()
     assert Counter((r["manufacturer"], r["product_id"], r["price"], r["from_seq"], r["to_seq"]) for r in got) == Counter(expected)
     assert all((r["to_seq"] is None) == (r["to_time"] is None) for r in got)
+
+
+def test_products_and_businesses_are_followed_side_by_side(spark, monkeypatch):
+    """Each waits for the other to begin, which never happens if one runs after the other."""
+    both = threading.Barrier(2, timeout=30)
+
+    def meet(step):
+        def run(*args):
+            both.wait()
+            return step(*args)
+        return run
+
+    monkeypatch.setattr(steps, "product_periods", meet(steps.product_periods))
+    monkeypatch.setattr(steps, "business_periods", meet(steps.business_periods))
+    calls = spark.createDataFrame([(1, None, "add_product", ["p", "red", "gauze"]), (2, None, "delete_business", ["h"]), (3, None, "delete_business", ["h"])],
+                                  CALL_LOG_SCHEMA)
+    done = steps.replay(make_snapshot(spark, business=[("h", "Hospital", None, None, None, None, 1, None, None)]), steps.change_calls(calls))
+    assert sorted(map(tuple, done.outcomes.collect())) == [(1, "add_product", True), (2, "delete_business", True), (3, "delete_business", False)]
