@@ -228,3 +228,19 @@ def test_products_and_businesses_are_followed_side_by_side(spark, monkeypatch):
                                   CALL_LOG_SCHEMA)
     done = steps.replay(make_snapshot(spark, business=[("h", "Hospital", None, None, None, None, 1, None, None)]), steps.change_calls(calls))
     assert sorted(map(tuple, done.outcomes.collect())) == [(1, "add_product", True), (2, "delete_business", True), (3, "delete_business", False)]
+
+
+def test_each_procedure_alone_is_a_job_of_its_own(spark, small_dir, monkeypatch):
+    """No plan holds the work of several procedures."""
+    stored, cut = [], replays.cut_lineage
+
+    def watch(df):
+        stored.append(set(df.columns))
+        return cut(df)
+
+    monkeypatch.setattr(replays, "cut_lineage", watch)
+    monkeypatch.setattr(replays, "ALONE", {name: replays.ALONE[name] for name in ("add_product", "update_business_address")})
+    calls = [(1, "add_product", False), (2, "update_business_address", True)]
+    monkeypatch.setattr(replays, "replay_call_log", lambda spark, path: spark.createDataFrame(calls, replays.OUTCOMES))
+    assert {r["seq"] for r in replays.replay_verdict_changes(spark, small_dir).collect()} == {1, 2}
+    assert len([columns for columns in stored if "applied" in columns]) == 2
