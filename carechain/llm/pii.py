op3_personal_data: search texts only where a match is possible

Symptom: finding personal data took far more CPU than reading the texts.
Evidence: 85 of about 94 task seconds on 0.1 GB went into one stage, which ran five patterns twice over every text, once for the values and once for their places; most texts hold none.
Fix: skip texts without a digit or an at sign, look for emails only where there is an at sign and for phone numbers only where there is a plus, and seek places only for kinds that matched.
Effect: at 0.6 GB of input CPU 1509 -> 353 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 106 -> 9 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 13534 -> 1309 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 282 -> 19 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 666 -> 301 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -23,6 +23,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# A match of these kinds holds this sign, and a match of any kind a digit or an at sign.
+SIGNS = {"email": "@", "phone": "+"}
 # Runs with a digit or an at sign: what an identifier can look like.
 IDENTIFIER = r"(?<![^\s\x22'(<\[=,;|])[^\s\x22'()<>\[\]=,;|]*?[0-9@][^\s\x22'()<>\[\]=,;|]*+"
 ROUNDS = 3
@@ -61,11 +63,15 @@ def matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = [F.struct(
         F.lit(kind).alias("kind"),
-        F.transform(F.split(text, pattern, -1), lambda p: F.struct(F.length(p).alias("gap"), F.right(p, F.lit(40)).alias("left"))).alias("gaps"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")) for kind, pattern in patterns.items()]
-    by_kind = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.filter(F.array(*found), lambda m: F.size(m["values"]) > 0).alias("found"))
-    pieces = by_kind.select("doc_id", "row", F.explode_outer("found").alias("m")).select(
-        "doc_id", "row", F.col("m.kind").alias("kind"), F.posexplode_outer(F.arrays_zip("m.gaps", "m.values")))
+        F.when(F.contains(text, F.lit(SIGNS.get(kind, ""))), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("values")) for kind, pattern in patterns.items()]
+    found = F.when(text.rlike("[0-9@]"), F.filter(F.array(*found), lambda m: F.size(m["values"]) > 0))
+    by_kind = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text"), found.alias("found")).select(
+        "doc_id", "row", "text", F.explode_outer("found").alias("m"))
+    # Only a text with matches of a kind is searched again, for what lies between them.
+    between = F.coalesce(*[F.when(F.col("m.kind") == kind, F.split("text", pattern, -1)) for kind, pattern in patterns.items()])
+    gaps = F.transform(between, lambda p: F.struct(F.length(p).alias("gap"), F.right(p, F.lit(40)).alias("left")))
+    pieces = by_kind.select("doc_id", "row", F.col("m.kind").alias("kind"), F.col("m.values").alias("values"), gaps.alias("gaps")).select(
+        "doc_id", "row", "kind", F.posexplode_outer(F.arrays_zip("gaps", "values")))
     so_far = Window.partitionBy("row", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.length("col.values")
     end = F.sum(F.col("col.gaps.gap") + F.coalesce(size, F.lit(0))).over(so_far)

@@ -189,6 +189,23 @@ def test_personal_data(spark):
     assert places(got[100]["base"]) == [] and places(got[100]["spans"]) == [("phone", 18, 26)]
 
 
+def test_places_are_sought_only_where_something_matched(spark):
+    # Made-up identifiers, signs without a match, and texts that are missing, empty or repeated.
+    rows = [(1, "a@ b + 7, é ½ +1 555-0100 a.b@c.example"), (1, "call 5"), (1, "call 5"), (2, None), (3, ""), (4, "no sign"), (5, "@ + ."), (6, "x@y.example z@y.example 1.2.3.4"), (None, "6")]
+    patterns = pii.PATTERNS | {"other": pii.IDENTIFIER}
+    found = pii.matches(spark.createDataFrame(rows, "doc_id long, text string"), patterns)
+    plain = patterns | {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"}
+    want = []
+    for doc, text in rows:
+        here = [(doc, kind, m[0], m.start(), m.end(), text[:m.start()]) for kind, p in plain.items() for m in re.finditer(p, text or "")]
+        want += here or [(doc, *[None] * 5)]
+    got = [(*r[:5], r["left"]) for r in found.collect()]
+    assert sorted((r[:5] for r in got), key=str) == sorted((r[:5] for r in want), key=str)
+    assert all(r[5] is None or any(w[:5] == r[:5] and w[5].endswith(r[5]) for w in want) for r in got)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" in plan and "split(" not in plan[plan.index("Generate explode("):]
+
+
 def test_common_number_is_no_personal_data(spark):
     # Made-up texts: 2024 stands once where phone numbers stand, and often elsewhere.
     rows = [(k, f"please call me at +1 (555) 555-{1000 + k} today") for k in range(60)]
