@@ -106,6 +106,28 @@ def test_postings_add_files_instead_of_copying_the_table(spark, small_dir, tmp_p
     assert after.purchase_item.count() == before + posted
 
 
+def test_later_rounds_of_postings_join_nothing(spark, monkeypatch):
+    """Each fold hands its requests on; here one hospital also sells what it bought, and some rows miss a value."""
+    s = make_snapshot(
+        spark, business=[("H", "Hospital", *ADDRESS, 5, D("10"), None), ("K", "Hospital", *ADDRESS, 5, D("5"), None), ("L", "Hospital", *ADDRESS, 5, None, None)],
+        purchase=[("T1", "H", None), ("T2", "K", None), ("T3", "L", None), ("T4", None, None)], stock=[("M", "P", 3), ("M", "Q", 9)],
+        catalog_item=[("M", "P", D("1")), ("H", "P", D("2")), ("M", "Q", None)])
+    folded, fold = [], ledger.keyed_fold
+
+    def seen(rows, *args):
+        folded.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return fold(rows, *args)
+    monkeypatch.setattr(ledger, "keyed_fold", seen)
+    reqs = requests(_calls(spark, "add_transaction_item", ("T1", "P", "M", "3"), ("T2", "P", "H", "2"), ("T2", "P", "H", "1"), ("T1", "P", "M", "1"),
+                           ("T1", "Q", "M", "1"), ("T3", "P", "M", "1"), ("T4", "P", "M", "1"), ("T9", "P", "M", "1"), ("T1", "P", None, "1"), ("T1", "P", "M", None)),
+                    "add_transaction_item")
+    after, out = ledger.add_transaction_item(s, reqs)
+    assert _verdicts(out) == [True, True] + [False] * 8
+    assert sorted(map(tuple, after.stock.collect())) == [("H", "P", 1), ("K", "P", 2), ("M", "P", 0), ("M", "Q", 9)]
+    assert {r["name"]: r["budget"] for r in after.business.collect()} == {"H": D("7"), "K": D("1"), "L": None}
+    assert len(folded) >= 4 and not [plan for plan in folded[1:] if "Join" in plan]
+
+
 def test_rows_appended_twice_are_stored_together(spark, tmp_path):
     s = make_snapshot(spark, product=[("P1", "a", "b")])
     more = [spark.createDataFrame([(name, "a", "b")], s.product.schema) for name in ("P2", "P3")]
